@@ -22,7 +22,7 @@ LOG_TIME_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}$"
 
 def log_time(text: Column) -> Column:
     """Parse ``dd/MMM/yyyy:HH:mm:ss`` into a ``timestamp_ntz`` (null if impossible)."""
-    day = F.try_to_date(F.substring(text, 1, 11), F.lit("dd/MMM/yyyy"))
+    day = F.try_to_date(F.substring(text, 1, 11), "dd/MMM/yyyy")
     return F.when(
         text.rlike(LOG_TIME_PATTERN),
         F.try_make_timestamp_ntz(
