@@ -13,3 +13,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; the scan is lazy, so later
     projections and filters are pushed into it."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching table ``name`` whether it is stored as one file or as a
+    folder; the streaming file source only accepts folders or globs."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
