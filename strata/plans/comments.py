@@ -16,8 +16,7 @@ from strata.functions.numbers import epoch_seconds_to_date, parse_long
 from strata.operators.dedupe import latest_per_key
 from strata.operators.joins import join_with
 from strata.operators.stats import approx_distinct, approx_median, exact_sum
-from strata.session import scratch_path
-from strata.sources.keyed import read_keyed, upsert_keyed, write_keyed
+from strata.sources.keyed import upsert_keyed
 from strata.sources.schemas import COMMENT_COLUMNS
 from strata.tables import load_table
 
@@ -165,25 +164,6 @@ def upsert_comments(spark: SparkSession, table_path: str, batch: DataFrame) -> D
     return upsert_keyed(spark, table_path, batch.select(*COMMENT_COLUMNS), ["id"], "retrieved_on")
 
 
-def crawl_cutoff(comments: DataFrame) -> int:
-    """A cutoff splitting the crawl times roughly in half."""
-    value = comments.agg(F.percentile_approx("retrieved_on", 0.5, 1000)).first()[0]
-    return int(value) if value is not None else 0
-
-
-def run_upsert_comments(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
-    """Store the latest records crawled before ``cutoff`` as the keyed comment
-    table, then merge everything crawled from ``cutoff`` on into it."""
-    comments = load_table(spark, data_dir, "comments").select(*COMMENT_COLUMNS)
-    if cutoff is None:
-        cutoff = crawl_cutoff(comments)
-    path = scratch_path(spark, "comments-table")
-    base = latest_comments(comments.where(F.col("retrieved_on") < cutoff))
-    write_keyed(base, path, ["id"])
-    upsert_comments(spark, path, comments.where(F.col("retrieved_on") >= cutoff))
-    return read_keyed(spark, path)
-
-
 # --- counts and sketches ----------------------------------------------------
 
 def subreddit_polarity_counts(comments: DataFrame) -> DataFrame:

@@ -90,3 +90,15 @@ def run_stream_regression(spark: SparkSession, data_dir: str,
                              available_now=True)
     run_for(query, timeout)
     return spark.read.parquet(out + "/estimate").select("beta", "alpha")
+
+
+STREAM_REGRESSION_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset", value FROM points),
+f AS (SELECT string_split(decode(value), ' ') AS f FROM m),
+v AS (
+  SELECT TRY_CAST(f[1] AS DOUBLE) AS x, TRY_CAST(f[2] AS DOUBLE) AS y FROM f
+  WHERE regexp_full_match(f[1], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(f[2], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+SELECT regr_slope(y, x) AS beta, regr_intercept(y, x) AS alpha
+FROM v WHERE isfinite(x) AND isfinite(y)
+"""
