@@ -1,15 +1,18 @@
 """Breadth-first search over an edge table, one distributed join per hop.
 
-The search state is a table ``(node, source, distance)``. Each hop joins the
-current frontier to the edges, removes nodes already reached with an anti
-join, and keeps for each new node the smallest parent id. The state is
-checkpointed into the session's shared checkpoint folder after every hop, so
-lineage stays short and a lost executor only recomputes the current hop.
-The driver only sees one count per hop.
+The search state is a table ``(node, source, distance)``, kept as one
+checkpointed frame per hop. Each hop joins the newest level to the edges,
+removes nodes already reached with an anti join against all levels, and keeps
+for each new node the smallest parent id. Every level is checkpointed into
+the session's shared checkpoint folder, so lineage stays one hop long and a
+lost executor only recomputes the current hop. The driver only sees one row
+per hop (the level's size and whether it holds the target).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,28 +38,29 @@ def bfs_distances(edges: DataFrame, start: str, target: str | None = None,
     spark: SparkSession = edges.sparkSession
     checkpoint_root(spark)
     edges = edges.select(F.col("src").cast("string"), F.col("dst").cast("string"))
-    reached = spark.createDataFrame([(start, START_SOURCE, 0)], STATE_SCHEMA)
-    frontier = reached
+    levels = [spark.createDataFrame([(start, START_SOURCE, 0)], STATE_SCHEMA)]
     if target == start:
-        return reached
+        return levels[0]
     for hop in range(1, max_hops + 1):
-        step = (frontier.select(F.col("node").alias("src"))
+        visited = reduce(DataFrame.unionByName, levels).select("node")
+        step = (levels[-1].select(F.col("node").alias("src"))
                 .join(edges, "src")
                 .select(F.col("dst").alias("node"), F.col("src").alias("source"))
-                .join(reached.select("node"), "node", "left_anti")
+                .join(visited, "node", "left_anti")
                 .groupBy("node").agg(F.min("source").alias("source"))
-                .withColumn("distance", F.lit(hop).cast("long")))
-        step = step.checkpoint()
-        new_nodes = step.count()
+                .withColumn("distance", F.lit(hop).cast("long"))
+                .checkpoint())
+        found = F.lit(False) if target is None else (F.col("node") == target)
+        new_nodes, hit = step.agg(F.count("*"), F.max(found)).first()
         if new_nodes == 0:
             break
-        reached = reached.unionByName(step).checkpoint()
-        frontier = step
+        levels.append(step)
         if snapshot_dir:
-            reached.write.mode("overwrite").csv(f"{snapshot_dir.rstrip('/')}/iter-{hop}")
-        if target is not None and step.where(F.col("node") == target).limit(1).count() > 0:
+            (reduce(DataFrame.unionByName, levels)
+             .write.mode("overwrite").csv(f"{snapshot_dir.rstrip('/')}/iter-{hop}"))
+        if hit:
             break
-    return reached
+    return reduce(DataFrame.unionByName, levels)
 
 
 def path_to(reached: DataFrame, start: str, target: str) -> DataFrame:

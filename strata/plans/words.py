@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import whitespace_tokens, words
+from strata.operators.partitioning import spread
 from strata.tables import load_table
 
 
@@ -22,7 +23,7 @@ def word_count_whitespace(lines: DataFrame) -> DataFrame:
     """``(word, count)`` of tokens separated by ASCII whitespace, case and
     punctuation kept."""
     tokens = F.explode(whitespace_tokens(F.col(_text_col(lines)))).alias("word")
-    return (lines.select(tokens).where(F.col("word") != "")
+    return (spread(lines).select(tokens).where(F.col("word") != "")
             .groupBy("word").agg(F.count("*").alias("count")))
 
 
@@ -41,7 +42,7 @@ def word_count(lines: DataFrame) -> DataFrame:
     """``(word, count)`` of lower-cased words split on ASCII punctuation and
     Unicode whitespace, ordered by word (code-point order)."""
     tokens = F.explode(words(F.col(_text_col(lines)))).alias("word")
-    return (lines.select(tokens).where(F.col("word") != "")
+    return (spread(lines).select(tokens).where(F.col("word") != "")
             .groupBy("word").agg(F.count("*").alias("count"))
             .orderBy("word"))
 
@@ -63,7 +64,7 @@ def run_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_by_language(docs: DataFrame) -> DataFrame:
     """``(lang, word, count)``: words as in ``word_count``, per language."""
     tokens = F.explode(words(F.col("text"))).alias("word")
-    return (docs.select("lang", tokens).where(F.col("word") != "")
+    return (spread(docs).select("lang", tokens).where(F.col("word") != "")
             .groupBy("lang", "word").agg(F.count("*").alias("count")))
 
 
