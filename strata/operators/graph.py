@@ -1,11 +1,13 @@
 """Breadth-first search over an edge table, one distributed join per hop.
 
-The search state is a table ``(node, source, distance)``, kept as one
-checkpointed frame per hop. Each hop joins the newest level to the edges,
-removes nodes already reached with an anti join against all levels, and keeps
-for each new node the smallest parent id. Every level is checkpointed into
-the session's shared checkpoint folder, so lineage stays one hop long and a
-lost executor only recomputes the current hop. The driver only sees one row
+The edges are written once, and the search state ``(node, source,
+distance)`` is kept as one table per hop, all as Parquet in a fresh folder
+below the session's shared checkpoint folder. Each hop joins the newest level
+to the edges, removes nodes already reached with an anti join against all
+levels, and keeps for each new node the smallest parent id. Reading each level
+back from storage cuts lineage to one hop without computing the level twice
+(as an eager ``checkpoint()`` would), and a lost executor only recomputes the
+current hop. The driver only sees one row
 per hop (the level's size and whether it holds the target).
 """
 
@@ -15,16 +17,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from strata.session import checkpoint_root
+from strata.session import scratch_path
 
 START_SOURCE = "-"
-STATE_SCHEMA = T.StructType([
-    T.StructField("node", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("distance", T.LongType()),
-])
 
 
 def bfs_distances(edges: DataFrame, start: str, target: str | None = None,
@@ -36,20 +32,25 @@ def bfs_distances(edges: DataFrame, start: str, target: str | None = None,
     after ``max_hops`` hops. With ``snapshot_dir`` every node known after hop
     ``i`` is written as CSV to ``snapshot_dir/iter-<i>``."""
     spark: SparkSession = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select(F.col("src").cast("string"), F.col("dst").cast("string"))
-    levels = [spark.createDataFrame([(start, START_SOURCE, 0)], STATE_SCHEMA)]
+    work = scratch_path(spark, "bfs")
+    edges.select(F.col("src").cast("string"), F.col("dst").cast("string")) \
+        .write.parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
+    levels = [spark.range(1).select(F.lit(start).alias("node"),
+                                    F.lit(START_SOURCE).alias("source"),
+                                    F.lit(0).cast("long").alias("distance"))]
     if target == start:
         return levels[0]
     for hop in range(1, max_hops + 1):
         visited = reduce(DataFrame.unionByName, levels).select("node")
-        step = (levels[-1].select(F.col("node").alias("src"))
-                .join(edges, "src")
-                .select(F.col("dst").alias("node"), F.col("src").alias("source"))
-                .join(visited, "node", "left_anti")
-                .groupBy("node").agg(F.min("source").alias("source"))
-                .withColumn("distance", F.lit(hop).cast("long"))
-                .checkpoint())
+        (levels[-1].select(F.col("node").alias("src"))
+         .join(edges, "src")
+         .select(F.col("dst").alias("node"), F.col("src").alias("source"))
+         .join(visited, "node", "left_anti")
+         .groupBy("node").agg(F.min("source").alias("source"))
+         .withColumn("distance", F.lit(hop).cast("long"))
+         .write.parquet(f"{work}/level-{hop}"))
+        step = spark.read.parquet(f"{work}/level-{hop}")
         found = F.lit(False) if target is None else (F.col("node") == target)
         new_nodes, hit = step.agg(F.count("*"), F.max(found)).first()
         if new_nodes == 0:
@@ -69,11 +70,12 @@ def path_to(reached: DataFrame, start: str, target: str) -> DataFrame:
 
     The path is rebuilt with one lookup join per hop, all in one plan."""
     spark = reached.sparkSession
+    single = spark.range(1).select(F.lit(0).alias("step"), F.lit(start).alias("node"))
     if start == target:
-        return spark.createDataFrame([(0, start)], "step int, node string")
+        return single
     hit = reached.where(F.col("node") == target).select("distance").limit(1).collect()
     if not hit:
-        return spark.createDataFrame([], "step int, node string")
+        return single.limit(0)
     t = int(hit[0]["distance"])
     parents = reached.select("node", "source")
     current = (reached.where(F.col("node") == target)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.dedupe import merge_latest
-from strata.session import checkpoint_root
+from strata.session import scratch_path
 
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
@@ -42,14 +42,13 @@ def upsert_keyed(spark: SparkSession, path: str, updates: DataFrame,
     """Merge ``updates`` into the keyed table at ``path`` in place.
 
     For every key in ``updates`` its row with the greatest ``order_col``
-    replaces the stored row or is inserted. The merged result is checkpointed
-    into the shared checkpoint folder before the table is overwritten, so the
-    overwrite never reads the files it replaces. Rerunning the same updates
-    leaves the table unchanged."""
-    checkpoint_root(spark)
-    base = read_keyed(spark, path)
-    merged = merge_latest(base, updates, keys, order_col).checkpoint()
-    write_keyed(merged, path, keys, mode="overwrite")
+    replaces the stored row or is inserted. The merged result is first written
+    to a fresh folder below the shared checkpoint folder, so the overwrite
+    never reads the files it replaces. Rerunning the same updates leaves the
+    table unchanged."""
+    staged = scratch_path(spark, "merge")
+    merge_latest(read_keyed(spark, path), updates, keys, order_col).write.parquet(staged)
+    write_keyed(spark.read.parquet(staged), path, keys, mode="overwrite")
     return read_keyed(spark, path)
 
 
