@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.numbers import parse_unsigned_long
 from strata.functions.text import WHITESPACE_CLASS
 
 _WS = "[" + WHITESPACE_CLASS + "]"
-_FIELD = "([^" + WHITESPACE_CLASS + "]+)"
-PAGECOUNT_PATTERN = (f"^{_WS}*{_FIELD}{_WS}+{_FIELD}{_WS}+(\\d+){_WS}+(\\d+){_WS}*$")
+_TRIM = f"^{_WS}+|{_WS}+$"
 
 MAIN_PAGE = "Main_Page"
 SPECIAL_PREFIX = "Special:"
@@ -29,18 +29,21 @@ def hour_of_file(file_name: Column) -> Column:
 
 def parse_pagecount_lines(raw: DataFrame) -> DataFrame:
     """All rows of ``(file_name, line)`` with the parsed fields added and
-    ``well_formed`` telling whether the line parsed."""
-    line = F.col("line")
-    views = F.regexp_extract(line, PAGECOUNT_PATTERN, 3).try_cast("bigint")
-    size = F.regexp_extract(line, PAGECOUNT_PATTERN, 4).try_cast("bigint")
-    matched = line.rlike(PAGECOUNT_PATTERN)
-    return raw.select(
+    ``well_formed`` telling whether the line parsed. One trim and one split
+    per line; only the two short numeric fields are matched again."""
+    trimmed = F.regexp_replace(F.col("line"), _TRIM, "")
+    fields = F.split(trimmed, _WS + "+")
+    parsed = raw.select("file_name", "line", fields.alias("_f"))
+    return parsed.select(
         "file_name", "line",
         hour_of_file(F.col("file_name")).alias("hour"),
-        F.regexp_extract(line, PAGECOUNT_PATTERN, 1).alias("language"),
-        F.regexp_extract(line, PAGECOUNT_PATTERN, 2).alias("title"),
-        views.alias("views"), size.alias("bytes"),
-        (matched & views.isNotNull() & size.isNotNull()).alias("well_formed"))
+        F.get(F.col("_f"), 0).alias("language"),
+        F.get(F.col("_f"), 1).alias("title"),
+        parse_unsigned_long(F.get(F.col("_f"), 2)).alias("views"),
+        parse_unsigned_long(F.get(F.col("_f"), 3)).alias("bytes"),
+        ((F.size("_f") == 4) & (F.get(F.col("_f"), 0) != "")
+         & parse_unsigned_long(F.get(F.col("_f"), 2)).isNotNull()
+         & parse_unsigned_long(F.get(F.col("_f"), 3)).isNotNull()).alias("well_formed"))
 
 
 def pagecounts(raw: DataFrame) -> DataFrame:
