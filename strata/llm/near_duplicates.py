@@ -13,14 +13,16 @@ threshold; linked documents form groups. The join never compares all pairs:
 3. Each list compares its members with one leader, the set with the fewest
    shingles of its own. What is known about the leader then answers for the
    others: members linked to it are already connected, and the difference to it
-   bounds the difference between two members from below. Only pairs that this
-   leaves open, and that lie in different groups, are compared themselves.
+   bounds the difference between two members from below, as do their own
+   shingles and the parities of small hash ranges. Only pairs that this leaves
+   open, and that lie in different groups, are compared themselves.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,8 @@ from strata.operators.joins import bounded_broadcast
 from strata.session import scratch_path
 from strata.tables import load_table
 
+PARITY_BITS = 1024
+
 
 @cache
 def _classes(percent: int) -> list[int]:
@@ -73,6 +77,11 @@ def _content(hashes: np.ndarray) -> int:
     return int(mix(hashes + U64(7)).sum(dtype=U64).view(np.int64))
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    odd = np.bincount((hashes % U64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _measured(texts: DataFrame, shingle: int, sample_below: np.uint64) -> DataFrame:
     """Size, content and sampled shingles of every text's set."""
 
@@ -88,17 +97,19 @@ def _measured(texts: DataFrame, shingle: int, sample_below: np.uint64) -> DataFr
 
 
 def _sets(texts: DataFrame, shingle: int) -> DataFrame:
-    """``(id, n, shingles)`` of the texts whose set is the one named ``content``."""
+    """``(id, n, shingles, parity)`` of the texts whose set is the one named
+    ``content``. ``parity`` has a bit for each of ``PARITY_BITS`` hash ranges: whether
+    the set has an odd number of shingles there."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = ShingleHasher(shingle)
         for b in batches:
             sets = [hasher(t) for t in b["text"]]
-            rows = [(i, len(s), s.view(np.int64)) for i, s, c in zip(b["id"], sets, b["content"])
+            rows = [(i, len(s), s.view(np.int64), _parity(s)) for i, s, c in zip(b["id"], sets, b["content"])
                     if _content(s) == c]
-            yield pd.DataFrame(rows, columns=["id", "n", "shingles"])
+            yield pd.DataFrame(rows, columns=["id", "n", "shingles", "parity"])
 
-    return texts.mapInPandas(build, "id long, n long, shingles array<long>")
+    return texts.mapInPandas(build, "id long, n long, shingles array<long>, parity array<long>")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -154,7 +165,7 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
                           lambda b: ((i, s.view(U64)) for i, s in zip(b["id"], b["shingles"])),
                           buckets, count_only=True)
               .groupBy(F.col("owner").alias("id")).agg(F.sum("shared").alias("shared")))
-    members = stored(sets.select("id", "n").join(shared, "id")
+    members = stored(sets.select("id", "n", "parity").join(shared, "id")
                      .where(100 * F.col("shared") >= percent * F.col("n")), "members")
     blocks = stored(shared_keys(
         sets.join(members.select("id"), "id").select("id", "shingles"),
@@ -171,17 +182,21 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     known = (led.join(compared.select("a", "b", "differ"), ["a", "b"], "left")
              .join(members.withColumnRenamed("id", "b"), "b")
              .join(groups.withColumnRenamed("node", "b"), "b", "left")
-             .select("key", "a", "b", "n", "shared", F.coalesce("differ", F.lit(0)).alias("differ"),
+             .select("key", "a", "b", "n", "shared", "parity", F.coalesce("differ", F.lit(0)).alias("differ"),
                      F.coalesce("component", "b").alias("component")))
     split = known.groupBy("key").agg((F.min("component") != F.max("component")).alias("split"))
     known = stored(known.join(split.where("split"), "key").where("a != b").drop("a", "split"), "open")
     x, y = known.alias("x"), known.alias("y")
     total = F.col("x.n") + F.col("y.n")
     most = F.least("x.shared", "y.shared", "x.n", "y.n")
+    # Every hash range of unlike parity holds a shingle that only one of the two has.
+    unlike = reduce(operator.add, [F.bit_count(F.get("x.parity", i).bitwiseXOR(F.get("y.parity", i)))
+                                   for i in range(PARITY_BITS // 64)])
     possible = ((F.col("x.b") < F.col("y.b")) & (F.col("x.component") != F.col("y.component"))
                 & (100 * most >= percent * (total - most))
                 & (F.abs(F.col("x.differ") - F.col("y.differ")) * (100 + percent)
-                   <= total * (100 - percent)))
+                   <= total * (100 - percent))
+                & (unlike * (100 + percent) <= total * (100 - percent)))
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & possible).select(
         F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
     found = _links(pairs, sets, percent).where("linked").select("a", "b")
