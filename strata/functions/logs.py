@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 # host - - [dd/Mon/yyyy:HH:mm:ss +zone] "METHOD path HTTP/x.y" status bytes
 ACCESS_LOG_PATTERN = (r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" '
-                      r'\d+ (\d+)$')
+                      r'\d+ (\d+)\z')
 
 # Shape of the timestamp text: day/English month abbreviation/year:H:M:S.
-LOG_TIME_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}$"
+LOG_TIME_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}\z"
 
 
 def log_time(text: Column) -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 # A finite decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent. Rejects nan, inf, commas and
 # surrounding whitespace.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # Unsigned decimal integer (ASCII digits only).
-UNSIGNED_PATTERN = r"^\d+$"
+UNSIGNED_PATTERN = r"^\d+\z"
 
 # Optionally signed decimal integer.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 
 def parse_double(text: Column) -> Column:
@@ -33,5 +33,6 @@ def parse_long(text: Column) -> Column:
 
 
 def epoch_seconds_to_date(seconds: Column) -> Column:
-    """UTC calendar date of epoch seconds, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    """UTC calendar date of epoch seconds, independent of the session zone; null
+    when it lies beyond the calendar."""
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).try_cast("int"))

@@ -18,9 +18,11 @@ WORD_SEPARATORS = r"[\p{Punct}" + WHITESPACE_CLASS + r"]+"
 ASCII_WHITESPACE_SEPARATORS = r"[ \t\n\r\f]+"
 
 
-def words(text: Column) -> Column:
-    """Lower-cased words of ``text``; may contain empty strings at the edges."""
-    return F.split(F.lower(text), WORD_SEPARATORS)
+def word_pieces(text: Column) -> Column:
+    """Words of ``text`` in their own case; may contain empty strings at the edges.
+    Lower-case each piece by itself: how a letter is lowered can depend on whether
+    it ends the word."""
+    return F.split(text, WORD_SEPARATORS)
 
 
 def whitespace_tokens(text: Column) -> Column:

@@ -68,22 +68,15 @@ def path_to(reached: DataFrame, start: str, target: str) -> DataFrame:
     """``(step, node)`` rows of the path from ``start`` to ``target`` recorded
     in a search result, start first; no rows when ``target`` was not reached.
 
-    The path is rebuilt with one lookup join per hop, all in one plan."""
-    spark = reached.sparkSession
-    single = spark.range(1).select(F.lit(0).alias("step"), F.lit(start).alias("node"))
-    if start == target:
-        return single
-    hit = reached.where(F.col("node") == target).select("distance").limit(1).collect()
-    if not hit:
-        return single.limit(0)
-    t = int(hit[0]["distance"])
-    parents = reached.select("node", "source")
-    current = (reached.where(F.col("node") == target)
-               .select(F.lit(t).alias("step"), "node", "source"))
-    path = current.select("step", "node")
-    for step in range(t - 1, -1, -1):
-        current = (current.select(F.col("source").alias("node"))
-                   .join(parents, "node")
-                   .select(F.lit(step).alias("step"), "node", "source"))
-        path = path.unionByName(current.select("step", "node"))
-    return path.orderBy("step")
+    The path is walked back from the target with one filtered read of a level per
+    hop, so the work grows with the number of hops."""
+    path, node = [], target
+    found = reached.where(F.col("node") == target).select("source", "distance").first()
+    step = found["distance"] if found else -1
+    while step > 0:
+        path.append((step, node))
+        at_step = (F.col("node") == node) & (F.col("distance") == step)
+        node, step = reached.where(at_step).first()["source"], step - 1
+    if step == 0:
+        path.append((0, start))
+    return reached.sparkSession.createDataFrame(path[::-1], "step int, node string")

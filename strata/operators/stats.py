@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import bounded_broadcast
+
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation as one aggregate; null for fewer than two rows or a
@@ -29,53 +31,34 @@ def exact_sum(col: Column) -> Column:
     return F.sum(col.cast("decimal(38,0)"))
 
 
-def exact_mean(col: Column) -> Column:
-    """Mean as a double from an exact decimal sum; null when no value."""
-    return F.try_divide(F.sum(col).cast("double"), F.count(col))
-
-
-def exact_median(df: DataFrame, keys: Sequence[str], value: str,
-                 accuracy: int = 100_000) -> DataFrame:
-    """Exact median of ``value`` per group, ``(keys..., n, median)``.
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, ranges: int = 256) -> DataFrame:
+    """Exact median of ``value`` per group: ``(keys..., n, total, median)``.
 
-    ``percentile`` would buffer every value of a group in one task. Instead:
-    1. a mergeable sketch (``percentile_approx``) brackets the middle ranks
-       within a band of about ``6 / accuracy`` of each group;
-    2. one aggregation counts, per group, the values below the band and in it;
-    3. only the values inside the band are ranked, and the two middle order
-       statistics are picked from them.
-    If the bracket misses the middle ranks (the sketch's guarantee makes this
-    a safeguard only), that group falls back to ranking all of its values, so
-    the answer is exact in every case. For an even count the median is the
-    mean of the two middle values, computed in the column's own type first.
-    """
+    Rows are first counted per distinct value, so neither a large group nor a very
+    common value passes through one task. The distinct values of each group are cut
+    into ranges, the counts of the ranges tell which of them hold the middle ranks,
+    and only their distinct values are ranked, weighted by their counts. For an even
+    count the median is the mean of the two middle values."""
     keys = list(keys)
-    eps = 3.0 / accuracy
-    v = F.col(value)
-    rows = df.where(v.isNotNull()).select(*keys, v.alias("_v"))
-    bounds = rows.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)],
-                            accuracy).alias("_q"))
-    tagged = rows.join(bounds, keys)
-    lo, hi = F.col("_q")[0], F.col("_q")[1]
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    counts = tagged.groupBy(*keys).agg(
-        F.first("_n").alias("_n"), F.first("_q").alias("_q"),
-        F.count_if(F.col("_v") < lo).alias("_below"),
-        F.count_if(F.col("_v").between(lo, hi)).alias("_inside"))
-    counts = counts.withColumn(
-        "_ok", (F.col("_below") < k1) & (F.col("_below") + F.col("_inside") >= k2))
-    candidates = (rows.join(counts, keys)
-                  .where(~F.col("_ok") | F.col("_v").between(lo, hi)))
-    w = Window.partitionBy(*keys).orderBy("_v")
-    offset = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
-    ranked = candidates.withColumn("_r", F.row_number().over(w) + offset)
-    picked = ranked.where((F.col("_r") == k1) | (F.col("_r") == k2))
-    return picked.groupBy(*keys).agg(
-        F.first("_n").alias("n"),
-        ((F.min("_v") + F.max("_v")) / 2).alias("median"))
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
+               .agg(F.count("*").alias("_n")))
+    groups = counted.groupBy(*keys).agg(
+        F.sum("_n").alias("n"), F.sum(F.col("_v") * F.col("_n")).alias("total"),
+        F.array_distinct(F.percentile_approx("_v", [i / ranges for i in range(1, ranges)])).alias("_cuts"))
+    placed = counted.join(bounded_broadcast(groups), keys).withColumn(
+        "_range", F.size(F.filter("_cuts", lambda c: c <= F.col("_v"))))
+    first, second = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    upto = Window.partitionBy(*keys).orderBy("_range")
+    sizes = placed.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size"), F.first("n").alias("n"))
+    middle = (sizes.withColumn("_before", F.sum("_size").over(upto) - F.col("_size"))
+              .where((F.col("_before") < second) & (F.col("_before") + F.col("_size") >= first))
+              .select(*keys, "_range", "_before"))
+    ranked = placed.join(bounded_broadcast(middle), [*keys, "_range"]).withColumn(
+        "_last", F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy("_v")))
+    holds = lambda rank: (F.col("_last") - F.col("_n") < rank) & (F.col("_last") >= rank)
+    return (ranked.where(holds(first) | holds(second)).groupBy(*keys)
+            .agg(F.first("n").alias("n"), F.first("total").alias("total"),
+                 ((F.min("_v") + F.max("_v")) / 2).alias("median")))
 
 
 def approx_median(value: Column, accuracy: int = 10_000) -> Column:

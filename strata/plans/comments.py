@@ -75,11 +75,12 @@ def forum_means(comments: DataFrame) -> DataFrame:
             .where(F.col("mean") > 0))
 
 
-def relative_score(comments: DataFrame, strategy: str = "auto") -> DataFrame:
+def relative_score(comments: DataFrame, strategy: str = "broadcast") -> DataFrame:
     """``(relative_score, author)``: each scored record's score divided by its
     forum's mean, for forums with a positive mean, highest first.
     ``strategy`` picks the join of the means (auto, broadcast or shuffle);
-    all give the same rows."""
+    all give the same rows. By default the means, one row per forum, are broadcast
+    after a check of their number, so comments are not shuffled by forum."""
     scored = (comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull())
               .select("subreddit", "score", "author"))
     joined = join_with(scored, forum_means(comments), "subreddit", strategy=strategy)
@@ -106,21 +107,17 @@ def top_relative_comment_per_subreddit(comments: DataFrame) -> DataFrame:
     """One record per forum with a positive mean: the greatest relative score,
     ties to the smallest id, then to that id's latest crawl.
 
-    With a positive mean the greatest relative score is the greatest score, so
-    the winners are found by a per-forum maximum joined back to the records
-    and a partial ``min`` over ``(id, -retrieved_on)``; no forum is ranked
-    whole in one task."""
-    scored = comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull())
-    stats = (scored.groupBy("subreddit")
-             .agg(_mean(F.col("score")).alias("mean"), F.max(F.col("score")).alias("top"))
-             .where(F.col("mean") > 0))
-    leaders = scored.join(stats, "subreddit").where(F.col("score") == F.col("top"))
-    pick = F.min(F.struct(F.col("id"), (-F.col("retrieved_on")).alias("neg_retrieved"),
-                          F.col("author"), F.col("score"), F.col("mean"))).alias("w")
-    return (leaders.groupBy("subreddit").agg(pick)
+    With a positive mean the greatest relative score is the greatest score, so one
+    aggregation finds both the mean and the winner, combined partially before its
+    only shuffle."""
+    first = F.min(F.struct((-F.col("score")).alias("neg_score"), "id",
+                           (-F.col("retrieved_on")).alias("neg_retrieved"), "author")).alias("w")
+    return (comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull())
+            .groupBy("subreddit").agg(_mean(F.col("score")).alias("mean"), first)
+            .where(F.col("mean") > 0)
             .select("subreddit", F.col("w.id").alias("id"), F.col("w.author").alias("author"),
-                    F.col("w.score").alias("score"),
-                    (F.col("w.score") / F.col("w.mean")).alias("relative_score")))
+                    (-F.col("w.neg_score")).alias("score"),
+                    (-F.col("w.neg_score") / F.col("mean")).alias("relative_score")))
 
 
 TOP_RELATIVE_COMMENT_PER_SUBREDDIT_SQL = """

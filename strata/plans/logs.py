@@ -8,7 +8,6 @@ partitioned on ``(host, id)`` so a busy host spreads over several files.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,20 +47,12 @@ def run_parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_access_logs(load_table(spark, data_dir, "log_lines"))
 
 
-def load_id(load: str | None = None) -> Column:
-    """Row ids unique across loads: a random UUID drawn once per load joined to
-    the row's position in the input. Unlike a per-row random UUID, a retried
-    task regenerates the same ids, so a lost executor cannot duplicate or drop
-    rows during the shuffle that groups rows by host."""
-    load = load or str(uuid.uuid4())
-    return F.concat(F.lit(load + "-"), F.lower(F.hex(F.monotonically_increasing_id())))
-
-
 def with_ids(logs: DataFrame, id_expr: Column | str | None = None) -> DataFrame:
     """``(host, id, bytes, datetime, path)``; ``id_expr`` (a Column or SQL text)
-    replaces the default ids for repeatable loads."""
+    replaces the default, a random UUID per row, for repeatable loads. The seed of
+    the random ids is part of the plan, so a retried task gives the same ones."""
     if id_expr is None:
-        ident = load_id()
+        ident = F.expr("uuid()")
     elif isinstance(id_expr, str):
         ident = F.expr(id_expr)
     else:

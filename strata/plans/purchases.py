@@ -72,7 +72,7 @@ def _regions(customers: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     flag = region_flag(F.col("postalcode"), prefixes)
     return customers.select(
         "custid",
-        ((F.col("province") == "BC") & (flag == 0)).alias("from_bc_non_van"),
+        (F.coalesce(F.col("province") == "BC", F.lit(False)) & (flag == 0)).alias("from_bc_non_van"),
         (flag == 1).alias("from_van"))
 
 
@@ -254,12 +254,10 @@ def spend_by_region(purchases: DataFrame, customers: DataFrame,
     The median is exact and computed without gathering a group in one task
     (see ``exact_median``)."""
     keys = ["from_bc_non_van", "from_van"]
-    rows = _regional(purchases, customers, prefixes)
-    stats = rows.groupBy(*keys).agg(F.count("*").alias("count"),
-                                    _mean_of(F.sum("amount"), F.count("*")).alias("average"))
-    medians = exact_median(rows, keys, "amount").select(
-        *keys, F.col("median").cast("double").alias("median"))
-    return stats.join(medians, keys).orderBy("median")
+    medians = exact_median(_regional(purchases, customers, prefixes), keys, "amount")
+    return medians.select(*keys, F.col("n").alias("count"),
+                          _mean_of(F.col("total"), F.col("n")).alias("average"),
+                          F.col("median").cast("double").alias("median")).orderBy("median")
 
 
 _REGION_SQL = f"""

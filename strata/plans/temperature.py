@@ -24,13 +24,13 @@ TRAIN_SHARE = 0.75
 FEATURES = ["latitude", "longitude", "elevation", "day_of_year", "yesterday_tmax"]
 FEATURES_NO_YESTERDAY = FEATURES[:4]
 
-# Feature rows: each reading paired with the same station's reading exactly
-# one calendar day earlier.
+# Feature rows: every reading is also moved one day forward, where it meets the
+# same station's reading of that day.
 TMAX_FEATURES_STATEMENT = """
-SELECT today.station, today.date, today.latitude, today.longitude, today.elevation,
-       today.tmax, dayofyear(today.date) AS day_of_year, yesterday.tmax AS yesterday_tmax
-FROM __THIS__ AS today JOIN __THIS__ AS yesterday
-  ON yesterday.station = today.station AND yesterday.date = date_sub(today.date, 1)
+WITH moved AS (SELECT station, date_add(date, 1) AS date, tmax AS yesterday_tmax FROM __THIS__)
+SELECT station, date, latitude, longitude, elevation, tmax, dayofyear(date) AS day_of_year,
+       yesterday_tmax
+FROM __THIS__ JOIN moved USING (station, date)
 """
 
 DAY_OF_YEAR_STATEMENT = "SELECT *, dayofyear(date) AS day_of_year FROM __THIS__"
@@ -47,8 +47,8 @@ def tmax_features(tmax: DataFrame) -> DataFrame:
 
 
 TMAX_FEATURES_SQL = TMAX_FEATURES_STATEMENT.replace("__THIS__", "tmax").replace(
-    "dayofyear(today.date)", "CAST(dayofyear(today.date) AS INTEGER)").replace(
-    "date_sub(today.date, 1)", "CAST(today.date - INTERVAL 1 DAY AS DATE)")
+    "dayofyear(date)", "CAST(dayofyear(date) AS INTEGER)").replace(
+    "date_add(date, 1)", "CAST(date + INTERVAL 1 DAY AS DATE)")
 
 
 def run_tmax_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +96,15 @@ def regression_scores(predictions: DataFrame, label: str = "tmax") -> DataFrame:
                         F.sqrt("mse").alias("rmse"))
 
 
+def split_rows(rows: DataFrame, seed: int = SPLIT_SEED,
+               share: float = TRAIN_SHARE) -> tuple[DataFrame, DataFrame]:
+    """Training and validation rows. A seeded hash of the whole row picks its side,
+    so it stays there however the rows are partitioned or recomputed; equal rows
+    fall on the same side."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(1 << 20))
+    return rows.where(draw < share * (1 << 20)), rows.where(draw >= share * (1 << 20))
+
+
 def train_tmax_model(tmax: DataFrame, model_path: str | None = None,
                      use_yesterday: bool = True, seed: int = SPLIT_SEED
                      ) -> tuple[PipelineModel, DataFrame]:
@@ -108,8 +117,7 @@ def train_tmax_model(tmax: DataFrame, model_path: str | None = None,
     else:
         step, cols = SQLTransformer(statement=DAY_OF_YEAR_STATEMENT), FEATURES_NO_YESTERDAY
     rows = step.transform(tmax)
-    train, valid = rows.randomSplit([TRAIN_SHARE, 1 - TRAIN_SHARE], seed=seed)
-    train = train.cache()
+    train, valid = split_rows(rows, seed)
     fitted = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
                               _gbt()]).fit(train)
     model = PipelineModel(stages=[step] + fitted.stages)

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.text import whitespace_tokens, words
-from strata.operators.partitioning import spread
+from strata.functions.text import whitespace_tokens, word_pieces
 from strata.tables import load_table
 
 
@@ -23,7 +22,7 @@ def word_count_whitespace(lines: DataFrame) -> DataFrame:
     """``(word, count)`` of tokens separated by ASCII whitespace, case and
     punctuation kept."""
     tokens = F.explode(whitespace_tokens(F.col(_text_col(lines)))).alias("word")
-    return (spread(lines).select(tokens).where(F.col("word") != "")
+    return (lines.select(tokens).where(F.col("word") != "")
             .groupBy("word").agg(F.count("*").alias("count")))
 
 
@@ -41,9 +40,9 @@ def run_word_count_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count(lines: DataFrame) -> DataFrame:
     """``(word, count)`` of lower-cased words split on ASCII punctuation and
     Unicode whitespace, ordered by word (code-point order)."""
-    tokens = F.explode(words(F.col(_text_col(lines)))).alias("word")
-    return (spread(lines).select(tokens).where(F.col("word") != "")
-            .groupBy("word").agg(F.count("*").alias("count"))
+    tokens = F.explode(word_pieces(F.col(_text_col(lines)))).alias("word")
+    return (lines.select(tokens).where(F.col("word") != "")
+            .groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("count"))
             .orderBy("word"))
 
 
@@ -52,7 +51,7 @@ _SQL_SEPARATORS = (r"[[:punct:]\t\n\x0b\f\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}
 
 WORD_COUNT_SQL = f"""
 SELECT word, COUNT(*) AS count FROM (
-  SELECT unnest(regexp_split_to_array(lower(text), '{_SQL_SEPARATORS}')) AS word FROM documents)
+  SELECT lower(unnest(regexp_split_to_array(text, '{_SQL_SEPARATORS}'))) AS word FROM documents)
 WHERE word <> '' GROUP BY word ORDER BY word
 """
 
@@ -63,14 +62,14 @@ def run_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_by_language(docs: DataFrame) -> DataFrame:
     """``(lang, word, count)``: words as in ``word_count``, per language."""
-    tokens = F.explode(words(F.col("text"))).alias("word")
-    return (spread(docs).select("lang", tokens).where(F.col("word") != "")
-            .groupBy("lang", "word").agg(F.count("*").alias("count")))
+    tokens = F.explode(word_pieces(F.col("text"))).alias("word")
+    return (docs.select("lang", tokens).where(F.col("word") != "")
+            .groupBy("lang", F.lower("word").alias("word")).agg(F.count("*").alias("count")))
 
 
 WORD_COUNT_BY_LANGUAGE_SQL = f"""
 SELECT lang, word, COUNT(*) AS count FROM (
-  SELECT lang, unnest(regexp_split_to_array(lower(text), '{_SQL_SEPARATORS}')) AS word
+  SELECT lang, lower(unnest(regexp_split_to_array(text, '{_SQL_SEPARATORS}'))) AS word
   FROM documents)
 WHERE word <> '' GROUP BY lang, word
 """

@@ -1,5 +1,5 @@
-"""File sinks. ``files`` sets the number of output files: fewer than the
-current partitions coalesces without a shuffle, more repartitions."""
+"""File sinks. ``files`` joins the output to at most that many files without a
+shuffle, keeping the order of rows; for more files, pass ``df.repartition(n)``."""
 
 from __future__ import annotations
 
@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 
 
 def _files(df: DataFrame, files: int | None) -> DataFrame:
-    if files is None:
-        return df
-    if files < df.rdd.getNumPartitions():
-        return df.coalesce(files)
-    return df.repartition(files)
+    return df if files is None else df.coalesce(files)
 
 
 def write_lines(df: DataFrame, path: str, line: Column, files: int | None = None,

@@ -54,7 +54,7 @@ def upsert_keyed(spark: SparkSession, path: str, updates: DataFrame,
 
 def read_table(spark: SparkSession, fmt: str, **options) -> DataFrame:
     """Scan a table of any source, e.g. ``read_table(spark, "org.apache.spark.sql.cassandra",
-    keyspace="ks", table="nasalogs")``; ``fmt="parquet", path=...`` for files."""
+    keyspace="ks", table="access_logs")``; ``fmt="parquet", path=...`` for files."""
     return spark.read.format(fmt).options(**options).load()
 
 

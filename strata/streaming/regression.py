@@ -76,10 +76,10 @@ def run_for(query: StreamingQuery, timeout: float = DEFAULT_TIMEOUT) -> None:
         query.stop()
 
 
-def run_stream_regression(spark: SparkSession, data_dir: str,
-                          timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+def run_stream_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ``points`` table of ``data_dir`` through the running fit
-    until every message has arrived; returns the final ``(beta, alpha)``."""
+    until every message has arrived; returns the final ``(beta, alpha)``. However
+    long that takes, there is no earlier result; a failed stream raises."""
     from strata.session import scratch_path
     from strata.tables import table_glob
 
@@ -88,7 +88,7 @@ def run_stream_regression(spark: SparkSession, data_dir: str,
                              checkpoint_location=out + "/checkpoint",
                              sink=overwrite_estimate(out + "/estimate"),
                              available_now=True)
-    run_for(query, timeout)
+    query.awaitTermination()
     return spark.read.parquet(out + "/estimate").select("beta", "alpha")
 
 

@@ -26,8 +26,8 @@ def test_exact_median_matches_brute_force(spark):
     rows += [(f"g{i}", rnd.randint(0, 3)) for i in range(300)]
     df = spark.createDataFrame(rows, "g string, v long")
     want = _medians(rows)
-    for accuracy in (100_000, 10):      # a coarse sketch exercises the fallback path
-        got = {r["g"]: float(r["median"]) for r in exact_median(df, ["g"], "v", accuracy).collect()}
+    for ranges in (256, 2):
+        got = {r["g"]: float(r["median"]) for r in exact_median(df, ["g"], "v", ranges).collect()}
         assert got == {g: float(m) for g, m in want.items()}
 
 
