@@ -17,6 +17,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -50,7 +51,7 @@ class PieceTable:
     """Word pieces of a rank file, found by the hash of their bytes."""
 
     FACTOR = np.uint64(0x9E3779B97F4A7C15)
-    BITS = 21
+    BITS = 18
 
     def __init__(self, path: str):
         with open(path, "rb") as f:
@@ -65,15 +66,24 @@ class PieceTable:
             for b in piece:
                 h = self.extend(h, np.uint64(b))
             hashes[i] = h[0]
+        self.hashes = hashes
+
+    @cached_property
+    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Pieces by the first bits of their hash, as many layers as pieces share them."""
+        hashes, layers = self.hashes, []
         slot = (hashes >> np.uint64(64 - self.BITS)).astype(np.int64)
         order = np.argsort(slot, kind="stable")
         depth = np.arange(self.size) - np.searchsorted(slot[order], slot[order])
-        self.layers = []
         for d in range(int(depth.max()) + 1):
             keys, ids = np.zeros(1 << self.BITS, np.uint64), np.full(1 << self.BITS, self.size)
             at = order[depth == d]
             keys[slot[at]], ids[slot[at]] = hashes[at], at
-            self.layers.append((keys, ids.astype(np.int32)))
+            layers.append((keys, ids.astype(np.int32)))
+        return layers
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in vars(self).items() if k != "layers"}
 
     def extend(self, h: np.ndarray, byte) -> np.ndarray:
         h = (h + byte + np.uint64(1)) * self.FACTOR
