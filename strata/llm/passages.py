@@ -195,6 +195,19 @@ def _first_pass(texts: DataFrame, width: int, gram: int, buckets: int) -> DataFr
     return texts.mapInPandas(spread, SENT).groupBy("bucket").applyInPandas(meet, RUN_ROWS)
 
 
+def _by_document(packed: DataFrame) -> DataFrame:
+    """``(doc, starts)`` from packed rows of a part of the documents each."""
+
+    def gather(group: pd.DataFrame) -> pd.DataFrame:
+        doc, start = _read(group, "doc", np.int64), _read(group, "start", np.int64)
+        order = np.lexsort((start, doc))
+        doc, start = doc[order], start[order]
+        cuts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
+        return pd.DataFrame({"doc": doc[cuts], "starts": np.split(start, cuts[1:])})
+
+    return packed.groupBy("part").applyInPandas(gather, "doc long, starts array<long>")
+
+
 def _second_pass(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """Repeated windows among the open runs; ``texts`` has them as ``runs``."""
 
@@ -243,13 +256,13 @@ def _second_pass(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         at = np.flatnonzero(kind == COMPARE)
         again = np.ones(len(kind), bool)
         again[at] = ~_first_of_equal(content[at], doc[at], start[at])
-        order = np.lexsort((start[again], doc[again]))
-        doc, start = doc[again][order], start[again][order]
-        cuts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, int)
-        return pd.DataFrame({"doc": doc[cuts], "starts": np.split(start, cuts[1:]) if len(cuts) else []})
+        doc, start = doc[again], start[again]
+        rows = _packed(mix(doc.view(U64)) % U64(buckets), np.zeros(len(doc), int), [doc, start])
+        return pd.DataFrame([(part, d, s) for part, _, d, s in rows], columns=["part", "doc", "start"])
 
     sent = "bucket int, kind int, content binary, doc binary, start binary"
-    return texts.mapInPandas(spread, sent).groupBy("bucket").applyInPandas(meet, "doc long, starts array<long>")
+    return _by_document(texts.mapInPandas(spread, sent).groupBy("bucket")
+                        .applyInPandas(meet, "part int, doc binary, start binary"))
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
