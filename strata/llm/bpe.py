@@ -40,6 +40,10 @@ LONG_WORD = 64
 PART_CHARACTERS = 4 << 20
 NO_MERGE = 1 << 40
 
+# Pieces encoded so far by this process with the lexicon of that name; tasks that
+# run one after another in a process share them.
+_pieces_seen: dict[str, dict[str, bytes]] = {}
+
 
 def _byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in the vocabulary file: printable Latin-1
@@ -247,7 +251,9 @@ class WordSplitter:
         return text.replace(" ", "\0 ").split("\0")
 
     def words(self, piece: str) -> list[str]:
-        return [piece] if piece in self.special else self.find_words(piece)
+        if piece in self.special or piece.removeprefix(" ").isalpha():
+            return [piece]
+        return self.find_words(piece)
 
 
 def frequent_words(docs: DataFrame, special: dict[str, int], most: int = LEXICON_WORDS,
@@ -321,7 +327,10 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, lexicon = sent.value, Lexicon(np.memmap(SparkFiles.get(name), np.int64, "r"))
-        splitter, memo = WordSplitter(vocab.special), {}
+        splitter = WordSplitter(vocab.special)
+        if name not in _pieces_seen:
+            _pieces_seen.clear()
+        memo = _pieces_seen.setdefault(name, {})
 
         def learn(pieces: list[str]) -> None:
             words = [splitter.words(p) for p in pieces]
