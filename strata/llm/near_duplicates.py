@@ -184,21 +184,25 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
              .join(groups.withColumnRenamed("node", "b"), "b", "left")
              .select("key", "a", "b", "n", "shared", "parity", F.coalesce("differ", F.lit(0)).alias("differ"),
                      F.coalesce("component", "b").alias("component")))
-    split = known.groupBy("key").agg((F.min("component") != F.max("component")).alias("split"))
-    known = stored(known.join(split.where("split"), "key").where("a != b").drop("a", "split"), "open")
-    x, y = known.alias("x"), known.alias("y")
+    # Most members of a list share one group; only those apart from it start comparisons.
+    main = (known.groupBy("key", "component").count().groupBy("key")
+            .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("groups"))
+            .where("groups > 1"))
+    known = stored(known.join(main, "key").where("a != b")
+                   .withColumn("apart", F.col("component") != F.col("main")).drop("a", "main", "groups"), "open")
+    x, y = known.alias("x"), known.where("apart").alias("y")
     total = F.col("x.n") + F.col("y.n")
     most = F.least("x.shared", "y.shared", "x.n", "y.n")
     # Every hash range of unlike parity holds a shingle that only one of the two has.
     unlike = reduce(operator.add, [F.bit_count(F.get("x.parity", i).bitwiseXOR(F.get("y.parity", i)))
                                    for i in range(PARITY_BITS // 64)])
-    possible = ((F.col("x.b") < F.col("y.b")) & (F.col("x.component") != F.col("y.component"))
+    possible = ((F.col("x.component") != F.col("y.component")) & (~F.col("x.apart") | (F.col("x.b") < F.col("y.b")))
                 & (100 * most >= percent * (total - most))
                 & (F.abs(F.col("x.differ") - F.col("y.differ")) * (100 + percent)
                    <= total * (100 - percent))
                 & (unlike * (100 + percent) <= total * (100 - percent)))
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & possible).select(
-        F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
+        F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
     found = _links(pairs, sets, percent).where("linked").select("a", "b")
     joined = connected_components(compared.where("linked").select("a", "b").unionByName(found))
 
