@@ -9,10 +9,11 @@ they are small and splits the hot forum's partition otherwise).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import epoch_seconds_to_date, parse_long
+from strata.functions.text import word_pieces
 from strata.operators.dedupe import latest_per_key
 from strata.operators.joins import join_with
 from strata.operators.stats import approx_distinct, approx_median, exact_sum
@@ -230,3 +231,32 @@ def approx_median_score(comments: DataFrame) -> DataFrame:
 
 def run_approx_median_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_median_score(load_table(spark, data_dir, "comments"))
+
+
+# --- words that set a forum apart -------------------------------------------
+
+def forum_keywords(comments: DataFrame, k: int = 10) -> DataFrame:
+    """``(subreddit, word, count, excess, rank)``: each forum's words that occur most
+    beyond what their share in all forums would give there, ties kept.
+
+    Every comment counts once, by its latest crawl. The excess is compared as a whole
+    number, scaled by the number of all words, so equal words tie exactly."""
+    latest = latest_per_key(comments.select("id", "retrieved_on", "subreddit", "body"), ["id"], "retrieved_on")
+    counts = (latest.where("subreddit is not null and body is not null and body != '[deleted]'")
+              .select("subreddit", F.explode(word_pieces(F.col("body"))).alias("word")).where("word != ''")
+              .groupBy("subreddit", F.lower("word").alias("word")).agg(F.count("*").alias("count")))
+    words = counts.groupBy("word").agg(F.sum("count").alias("everywhere"))
+    forums = counts.groupBy("subreddit").agg(F.sum("count").alias("forum_words"))
+    whole = forums.agg(F.sum("forum_words")).scalar()
+    times = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(18,0)")
+    scaled = (counts.join(words, "word").join(forums, "subreddit").withColumn("all_words", whole)
+              .withColumn("scaled", times("count", "all_words") - times("forum_words", "everywhere"))
+              .where("scaled > 0"))
+    largest = Window.partitionBy("subreddit").orderBy(F.desc("scaled"))
+    return (scaled.withColumn("rank", F.rank().over(largest)).where(F.col("rank") <= k)
+            .select("subreddit", "word", "count",
+                    (F.col("scaled").cast("double") / F.col("all_words")).alias("excess"), "rank"))
+
+
+def run_forum_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forum_keywords(load_table(spark, data_dir, "comments"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import WHITESPACE_CLASS
 from strata.operators.graph import bfs_distances as _bfs
 from strata.operators.graph import path_to
+from strata.session import scratch_path
 from strata.tables import load_table
 
 DEFAULT_START = "1"
@@ -138,3 +139,40 @@ NODE_IN_DEGREE_SQL = EDGES_SQL + \
 
 def run_node_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return node_in_degree(parse_adjacency(load_table(spark, data_dir, "adjacency")))
+
+
+def page_rank(lines: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+    """``(node, rank)`` after ``rounds`` rounds; the ranks sum to 1.
+
+    A node passes its rank on in equal parts along its edges, one without edges to
+    all nodes. Every round is stored in the shared checkpoint folder, so a lost
+    executor repeats one round only."""
+    spark, work = lines.sparkSession, scratch_path(lines.sparkSession, "page-rank")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    if "line" not in lines.columns:
+        lines = lines.withColumnRenamed("value", "line")
+    edges = stored(parse_adjacency(lines), "edges")
+    listed = lines.where(F.instr("line", ":") > 0).select(
+        _trim(F.substring_index("line", ":", 1)).alias("node"))
+    nodes = listed.unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    leaving = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("leaving"))
+    nodes = stored(nodes.join(leaving, "node", "left"), "nodes")
+    n = max(nodes.count(), 1)
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    for step in range(rounds):
+        stuck = F.coalesce(ranks.where("leaving is null").agg(F.sum("rank")).scalar(), F.lit(0.0))
+        received = (edges.join(ranks.select(F.col("node").alias("src"), (F.col("rank") / F.col("leaving")).alias("part")),
+                               "src")
+                    .groupBy(F.col("dst").alias("node")).agg(F.sum("part").alias("received")))
+        rank = (1 - damping) / n + damping * (F.coalesce("received", F.lit(0.0)) + stuck / n)
+        ranks = stored(ranks.join(received, "node", "left").select("node", "leaving", rank.alias("rank")),
+                       f"round-{step + 1}")
+    return ranks.select("node", "rank")
+
+
+def run_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_rank(load_table(spark, data_dir, "adjacency"))

@@ -9,7 +9,7 @@ partitioned on ``(host, id)`` so a busy host spreads over several files.
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.logs import parse_access_log
@@ -166,3 +166,46 @@ def approx_distinct_hosts_per_day(logs: DataFrame) -> DataFrame:
 
 def run_approx_distinct_hosts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_hosts_per_day(parse_access_logs(load_table(spark, data_dir, "log_lines")))
+
+
+def _join_visits(parts: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Join stretches of requests that follow each other by at most the gap."""
+    order = Window.partitionBy(*keys).orderBy("started", "ended")
+    silence = F.col("started") - F.lag("ended").over(order)
+    begins = F.coalesce(silence > F.make_dt_interval(secs=F.lit(gap_seconds)), F.lit(True))
+    return (parts.withColumn("begins", begins.cast("long"))
+            .withColumn("visit", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "visit")
+            .agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
+                 F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+            .drop("visit"))
+
+
+def host_visits(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``(host, started, ended, requests, bytes)``: a host's requests belong to one
+    visit while each follows the one before by at most ``gap_minutes``.
+
+    Visits are formed within each day first and joined across midnight after that,
+    so a busy host's requests spread over as many tasks as there are days."""
+    requests = (logs.where(F.col("datetime").isNotNull())
+                .groupBy("host", F.col("datetime").alias("started"))
+                .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+                .select("host", F.to_date("started").alias("day"), "started",
+                        F.col("started").alias("ended"), "requests", "bytes"))
+    daily = _join_visits(requests, ["host", "day"], 60 * gap_minutes)
+    return _join_visits(daily.drop("day"), ["host"], 60 * gap_minutes).select(
+        "host", "started", "ended", "requests", "bytes")
+
+
+HOST_VISITS_SQL = ACCESS_LOGS_SQL + """
+, s AS (SELECT *, CASE WHEN datetime - lag(datetime) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+        FROM logs WHERE datetime IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY datetime)),
+v AS (SELECT *, SUM(begins) OVER (PARTITION BY host ORDER BY datetime) AS visit FROM s)
+SELECT host, MIN(datetime) AS started, MAX(datetime) AS ended, COUNT(*) AS requests,
+       CAST(SUM(bytes) AS BIGINT) AS bytes
+FROM v GROUP BY host, visit
+"""
+
+
+def run_host_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return host_visits(parse_access_logs(load_table(spark, data_dir, "log_lines")))

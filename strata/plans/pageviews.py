@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.pagecounts import is_article, is_ordinary_page, parse_pagecount_lines
+from strata.functions.text import WHITESPACE_CLASS
 from strata.operators.top import top_one_per_group, top_ties_per_group
 from strata.tables import load_table
 
@@ -176,3 +177,73 @@ WHERE rank <= 10
 
 def run_top_pages_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_pages_overall(parse_pagecounts(load_table(spark, data_dir, "pagecounts")))
+
+
+def trending_pages(pagecounts: DataFrame, k: int = 10) -> DataFrame:
+    """``(day, title, views, previous, rise, rank)``: the article pages whose views
+    rose most against the day before, ties kept. Days that follow a day without any
+    article views have nothing to compare with and give no rows.
+
+    Each daily total also counts as the next day's ``previous``, so one aggregation
+    takes the place of a join of the table with itself."""
+    day = F.try_to_date(F.substring("hour", 1, 8), "yyyyMMdd")
+    daily = (articles(pagecounts).select(day.alias("day"), "title", "views").where("day is not null")
+             .groupBy("day", "title").agg(F.sum("views").alias("views")))
+    none = F.lit(0).cast("long")
+    both = (daily.select("day", "title", "views", none.alias("previous"))
+            .unionByName(daily.select(F.date_add("day", 1).alias("day"), "title", none.alias("views"),
+                                      F.col("views").alias("previous")))
+            .groupBy("day", "title").agg(F.sum("views").alias("views"), F.sum("previous").alias("previous"))
+            .withColumn("rise", F.col("views") - F.col("previous")).where("rise > 0"))
+    comparable = daily.select(F.date_add("day", 1).alias("day")).distinct()
+    largest = Window.partitionBy("day").orderBy(F.desc("rise"))
+    return (both.join(comparable, "day", "left_semi")
+            .withColumn("rank", F.rank().over(largest)).where(F.col("rank") <= k))
+
+
+TRENDING_PAGES_SQL = PAGECOUNTS_SQL + """
+, d AS (SELECT CAST(try_strptime(substr(hour, 1, 8), '%Y%m%d') AS DATE) AS day, title,
+               CAST(SUM(views) AS BIGINT) AS views
+        FROM w WHERE article GROUP BY 1, 2),
+r AS (SELECT d.day, d.title, d.views, COALESCE(p.views, 0) AS previous, d.views - COALESCE(p.views, 0) AS rise
+      FROM d LEFT JOIN d p ON p.title = d.title AND p.day = d.day - 1
+      WHERE d.day - 1 IN (SELECT day FROM d))
+SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY day ORDER BY rise DESC) AS INTEGER) AS rank FROM r)
+WHERE rise > 0 AND rank <= 10
+"""
+
+
+def run_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trending_pages(parse_pagecounts(load_table(spark, data_dir, "pagecounts")))
+
+
+def split_archive(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of archive lines, ``stamp language title views bytes``.
+
+    Rows are typed as in ``parse_pagecounts``; rejects keep their ``line`` unchanged.
+    Both have ``hour``, the first 11 characters of the line."""
+    stamp = f"^[{WHITESPACE_CLASS}]*[^{WHITESPACE_CLASS}]+[{WHITESPACE_CLASS}]+"
+    # Without its stamp, a well-formed line is one of an hourly file.
+    parsed = parse_pagecount_lines(lines.select(
+        F.col("line").alias("file_name"),
+        F.when(F.col("line").rlike(stamp), F.regexp_replace("line", stamp, "")).alias("line")))
+    parsed = (parsed.withColumn("hour", F.substring("file_name", 1, 11))
+              .withColumn("well_formed", F.coalesce("well_formed", F.lit(False))))
+    return (parsed.where("well_formed").select("hour", "language", "title", "views", "bytes"),
+            parsed.where("not well_formed").select("hour", F.col("file_name").alias("line")))
+
+
+def load_pageview_archive(lines: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
+    """Write the typed rows and the rejected lines of an archive as Parquet and
+    return ``(hour, loaded, rejected, views, bytes)``, read from what was written."""
+    spark = lines.sparkSession
+    for part, path in zip(split_archive(lines), (table_path, rejects_path)):
+        part.write.parquet(path)
+    none = F.lit(0).cast("long")
+    rows = spark.read.parquet(table_path).select("hour", "views", "bytes", F.lit(1).alias("ok"))
+    rejects = spark.read.parquet(rejects_path).select(
+        "hour", none.alias("views"), none.alias("bytes"), F.lit(0).alias("ok"))
+    total = lambda c: F.sum(F.col(c).cast("decimal(28,0)")).cast("decimal(38,0)").alias(c)
+    return rows.unionByName(rejects).groupBy("hour").agg(
+        F.count_if(F.col("ok") == 1).alias("loaded"),
+        F.count_if(F.col("ok") == 0).alias("rejected"), total("views"), total("bytes"))

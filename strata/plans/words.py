@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import whitespace_tokens, word_pieces
+from strata.session import scratch_path
 from strata.tables import load_table
 
 
@@ -77,3 +78,23 @@ WHERE word <> '' GROUP BY lang, word
 
 def run_word_count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_by_language(load_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def word_count_sorted_files(lines: DataFrame, path: str, files: int = 3) -> DataFrame:
+    """Write the whitespace word counts as ``files`` text files of ``word<TAB>count``
+    lines, ``file=0`` and so on below ``path``, and return them as ``(file, word, count)``.
+
+    A word's hash selects its file; each file is sorted by word."""
+    (word_count_whitespace(lines)
+     .select(F.pmod(F.xxhash64("word"), F.lit(files)).cast("int").alias("file"), "word",
+             F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value"))
+     .repartition(files, "file").sortWithinPartitions("file", "word")
+     .select("file", "value").write.partitionBy("file").text(path))
+    parts = F.split("value", "\t")
+    return lines.sparkSession.read.schema("value string, file int").text(path).select(
+        "file", parts[0].alias("word"), parts[1].cast("long").alias("count"))
+
+
+def run_word_count_sorted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_count_sorted_files(load_table(spark, data_dir, "documents").select("text"),
+                                   scratch_path(spark, "word-counts"))
