@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.shingles import U64, mix
@@ -34,6 +34,8 @@ WIDTH = 100
 GRAM = 32
 PIECE_BYTES = 1 << 19
 FACTOR = 0x9E3779B97F4A7C15
+# A place holds the number of a text within its id above these bits; no text is longer.
+PLACE_BITS = 31
 
 # What is known of a run of windows: to be compared, open, or repeated.
 COMPARE, OPEN, REPEATED = 0, 1, 2
@@ -60,14 +62,14 @@ class RollingHash:
         return mix((prefix[end] - prefix[start]) * self.inverses[start])
 
 
-def _pieces(docs: Iterator[tuple[int, bytes]], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _pieces(docs: Iterator[tuple[int, int, bytes]], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Texts joined to pieces of about ``PIECE_BYTES``: the bytes, and for each
     position its document and place. Long texts are cut with an overlap, so each
     window lies in one piece."""
     parts, size = [], 0
-    for doc, data in docs:
+    for doc, begin, data in docs:
         for at in range(0, max(1, len(data) - width + 1), PIECE_BYTES):
-            parts.append((doc, at, data[at:at + PIECE_BYTES + width - 1]))
+            parts.append((doc, begin + at, data[at:at + PIECE_BYTES + width - 1]))
             size += len(parts[-1][2])
             if size >= PIECE_BYTES:
                 yield _joined(parts)
@@ -114,11 +116,14 @@ def _window_runs(docs, width: int, gram: int, rolling: RollingHash):
 
 
 def _first_of_equal(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Marks, for each distinct key, its earliest place."""
+    """Marks, for each distinct key, its earliest place, as often as that is given."""
     order = np.lexsort((start, doc, keys))
     first = np.zeros(len(keys), bool)
     if len(keys):
-        first[order[np.r_[True, keys[order][1:] != keys[order][:-1]]]] = True
+        k, d, s = keys[order], doc[order], start[order]
+        heads = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
+        head = np.repeat(heads, np.diff(np.r_[heads, len(k)]))
+        first[order] = (d == d[head]) & (s == s[head])
     return first
 
 
@@ -149,8 +154,29 @@ def _run_rows(kind: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.nd
     return rows[rows["kind"] != COMPARE]
 
 
-def _texts(batch: pd.DataFrame) -> Iterator[tuple[int, bytes]]:
-    return ((int(d), (t or "").encode("utf-8", "surrogatepass")) for d, t in zip(batch["doc"], batch["text"]))
+def _texts(batch: pd.DataFrame) -> Iterator[tuple[int, int, bytes]]:
+    """Id, first place and bytes of every text."""
+    return ((int(d), int(v) << PLACE_BITS, (t or "").encode("utf-8", "surrogatepass"))
+            for d, v, t in zip(batch["doc"], batch["version"], batch["text"]))
+
+
+def _with_versions(texts: DataFrame, store: str) -> DataFrame:
+    """``texts`` with ``version``, which numbers the different texts of an id from 0
+    in the order of their hashes. Only versions above 0 are stored and joined."""
+    versions = Window.partitionBy("doc").orderBy("content")
+    texts = texts.withColumn("content", F.xxhash64("text"))
+    (texts.where("doc is not null").select("doc", "content").distinct()
+     .withColumn("version", F.row_number().over(versions).cast("long") - 1)
+     .where("version > 0").write.parquet(store))
+    return (texts.join(texts.sparkSession.read.parquet(store), ["doc", "content"], "left")
+            .select("doc", F.coalesce("version", F.lit(0).cast("long")).alias("version"), "text"))
+
+
+def _by_text(runs: DataFrame) -> DataFrame:
+    """The different runs of every text, counted from its beginning."""
+    start = F.col("start").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("start")
+    return (runs.groupBy("doc", F.shiftright("start", PLACE_BITS).alias("version"))
+            .agg(F.collect_set(F.struct(start, "count")).alias("runs")))
 
 
 RUN_ROWS = "kind int, doc long, start long, count long"
@@ -163,7 +189,7 @@ def _first_pass(texts: DataFrame, width: int, gram: int, buckets: int) -> DataFr
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rolling = RollingHash(2 * PIECE_BYTES + 2 * width)
         for batch in batches:
-            runs = _window_runs(_texts(batch), width, gram, rolling)
+            runs = _window_runs(_texts(batch.drop_duplicates(["doc", "version"])), width, gram, rolling)
             if runs is None:
                 continue
             digit, content, doc, start, count = runs
@@ -212,11 +238,11 @@ def _second_pass(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """Repeated windows among the open runs; ``texts`` has them as ``runs``."""
 
     def windows(batch: pd.DataFrame, rolling: RollingHash):
-        for (doc, data), runs in zip(_texts(batch), batch["runs"]):
+        for (doc, begin, data), runs in zip(_texts(batch), batch["runs"]):
             for run in runs:
                 for at in range(0, run["count"], PIECE_BYTES):
                     start, count = run["start"] + at, min(PIECE_BYTES, run["count"] - at)
-                    yield doc, start, count, data[start:start + count + width - 1]
+                    yield doc, begin + start, count, data[start:start + count + width - 1]
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rolling = RollingHash(4 * PIECE_BYTES + 4 * width)
@@ -275,23 +301,24 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, id_col: str =
     ``removed`` lists the longest runs of removed bytes as ``start`` and ``end``,
     ``kept`` holds the other bytes (a cut may fall inside a character). Null and
     empty texts have no bytes; texts shorter than ``width`` stay whole. Ids are
-    distinct integers; rows with a null id are returned whole."""
+    integers; rows with a null id are returned whole. A row given several times counts
+    as one document, and each of its copies has the same result. Different texts
+    with one id are documents of their own, the one of smaller hash first."""
     spark = docs.sparkSession
     gram = min(GRAM, width)
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = scratch_path(spark, "passages")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    texts = _with_versions(docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")),
+                           f"{work}/versions")
     long = texts.where(F.col("doc").isNotNull() & (F.octet_length("text") >= width))
 
     _first_pass(long, width, gram, buckets).write.parquet(f"{work}/runs")
     runs = spark.read.parquet(f"{work}/runs")
-    open_runs = (runs.where(F.col("kind") == OPEN).groupBy("doc")
-                 .agg(F.collect_list(F.struct("start", "count")).alias("runs")))
-    windows = _second_pass(long.join(open_runs, "doc"), width, buckets)
-    repeated = (runs.where(F.col("kind") == REPEATED).select("doc", "start", "count")
-                .unionByName(windows.select("doc", F.explode("starts").alias("start"),
-                                            F.lit(1).cast("long").alias("count")))
-                .groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("runs")))
+    open_runs = _by_text(runs.where(F.col("kind") == OPEN))
+    windows = _second_pass(long.join(open_runs, ["doc", "version"]), width, buckets)
+    repeated = _by_text(runs.where(F.col("kind") == REPEATED).select("doc", "start", "count")
+                        .unionByName(windows.select("doc", F.explode("starts").alias("start"),
+                                                    F.lit(1).cast("long").alias("count"))))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -312,7 +339,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, id_col: str =
             out.insert(0, "doc", batch["doc"].to_numpy())
             yield out
 
-    result = texts.join(repeated, "doc", "left").mapInPandas(
+    result = texts.join(repeated, ["doc", "version"], "left").mapInPandas(
         cut, "doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
     return result.withColumnRenamed("doc", id_col)
 

@@ -75,6 +75,20 @@ def test_repeated_passages_match_brute_force(docs, none):
     assert passages.remove_repeated_passages(none).count() == 0
 
 
+def test_passages_of_rows_with_one_id(spark):
+    rnd = random.Random(8)
+    long, other = ("".join(rnd.choice("etaoin ") for _ in range(300)) for _ in range(2))
+    rows = [(1, long), (1, long), (2, "new " + long), (3, other), (3, long + other), (3, "short"), (3, long + other)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 7):
+        got = {}
+        for r in passages.remove_repeated_passages(frame.repartition(parts)).collect():
+            got.setdefault((r["doc_id"], r["n_bytes"]), []).append(bytes(r["kept"]).decode())
+        assert got[1, 300] == [long] * 2 and got[2, 304] == ["new "] and got[3, 5] == ["short"]
+        # Of the two long texts of id 3, the first by hash keeps what both hold.
+        assert (got[3, 300], got[3, 600]) in (([other], [""] * 2), ([""], [other] * 2))
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, none):
     words = lambda t: re.findall(r"[0-9a-z\x80-\U0010ffff]+", (t or "").lower())
     items = [("1", " ".join(TEXTS[7].split()[10:40])), ("2", "ONE"), ("3", None), (None, "ab ab ab"), ("5", "")]
