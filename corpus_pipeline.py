@@ -24,8 +24,11 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; texts without letters go."""
+    """Documents in one of the labelled languages; texts without letters go. Where no
+    document has a label, every text with a letter stays."""
     model = train(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = predict(docs, model)
     return judged.where((F.col("lang_pred") != UNKNOWN_LANGUAGE)
                         & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
