@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes the documents that the one before kept and returns the same
-columns; the last adds the token ids. Stages are written as Parquet in the shared
+columns; the last adds the token ids as ``tokens`` and the check ``decodes``, which
+take the place of input columns with these names. Stages are written as Parquet in the shared
 checkpoint folder and read again, so a lost executor never repeats an earlier one.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.bpe import decode, encode
+from strata.llm.columns import beside
 from strata.llm.contamination import drop_contaminated
 from strata.llm.language import UNKNOWN_LANGUAGE, predict, train
 from strata.llm.lines import drop_repeated_lines
@@ -29,14 +31,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = train(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = predict(docs, model)
-    return judged.where((F.col("lang_pred") != UNKNOWN_LANGUAGE)
-                        & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    known = (F.col("lang_pred") != UNKNOWN_LANGUAGE) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return beside(docs, lambda d: predict(d, model).where(known), keep=["text"])
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeated passages of three lines and more go; so do documents of nothing else."""
-    cut = drop_repeated_lines(docs).where("lines_removed = 0 or btrim(text) != ''")
+    cut = beside(docs, lambda d: drop_repeated_lines(d).where("lines_removed = 0 or btrim(text) != ''"),
+                 keep=["doc_id", "text"])
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -54,8 +56,9 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the text again."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = decode(encode(docs, vocabulary), vocabulary)
-    return decoded.withColumn("decodes", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return beside(docs, lambda d: decode(encode(d, vocabulary), vocabulary).withColumn("decodes", same),
+                  keep=["text"], results=["tokens", "decodes"])
 
 
 STAGES = [

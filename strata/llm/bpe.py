@@ -27,6 +27,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import beside
 from strata.session import scratch_path
 from strata.tables import load_table
 
@@ -315,7 +316,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text",
 
     ``vocabulary`` is the path of a byte-level tokenizer file, read on the driver.
     Special tokens written out in a text become their ids. Null and empty texts
-    give no tokens."""
+    give no tokens. An input column named ``tokens`` gives way to the result."""
     spark = docs.sparkSession
     vocab = Vocabulary(vocabulary)
     words = frequent_words(docs, vocab.special, lexicon_words, text_col)
@@ -323,7 +324,6 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text",
     name = share_lexicon(spark, build_lexicon(dict(zip(raw, vocab.merge(raw)))))
     sent = spark.sparkContext.broadcast(vocab)
     at_text = docs.columns.index(text_col)
-    result = docs.withColumn("tokens", F.array().cast("array<int>"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, lexicon = sent.value, Lexicon(np.memmap(SparkFiles.get(name), np.int64, "r"))
@@ -359,17 +359,21 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text",
                 [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(sizes), ids)],
                 names=batch.schema.names)
 
-    return result.mapInArrow(run, result.schema)
+    def encoded(docs: DataFrame) -> DataFrame:
+        result = docs.withColumn("tokens", F.array().cast("array<int>"))
+        return result.mapInArrow(run, result.schema)
+
+    return beside(docs, encoded, results=["tokens"])
 
 
 def decode(docs: DataFrame, vocabulary: str, tokens_col: str = "tokens") -> DataFrame:
     """``docs`` with ``decoded``, the text that ``tokens_col`` stands for.
 
     Bytes that are no UTF-8 become replacement characters; null gives an empty
-    text. Ids outside the vocabulary raise an error."""
+    text. Ids outside the vocabulary raise an error. An input column named
+    ``decoded`` gives way to the result."""
     sent = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary).tokens)
     at_tokens = docs.columns.index(tokens_col)
-    result = docs.withColumn("decoded", F.lit(None).cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(sent.value, pa.large_binary())
@@ -385,7 +389,11 @@ def decode(docs: DataFrame, vocabulary: str, tokens_col: str = "tokens") -> Data
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
                                              names=batch.schema.names)
 
-    return result.mapInArrow(run, result.schema)
+    def decoded(docs: DataFrame) -> DataFrame:
+        result = docs.withColumn("decoded", F.lit(None).cast("string"))
+        return result.mapInArrow(run, result.schema)
+
+    return beside(docs, decoded, results=["decoded"])
 
 
 def run_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import beside
 from strata.tables import load_table
 
 WINDOW_WORDS = 13
@@ -149,12 +150,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     document's words inside any match; a document is contaminated when they are
     at least one in twenty. Null and empty texts have no words and no matches; an
     empty benchmark matches nothing. Items without an id count as one item
-    named by the empty string. Row order, repeated rows and other columns stay."""
+    named by the empty string. Row order, repeated rows and other columns stay;
+    only input columns named like the four give way to them."""
+    at_text = docs.columns.index(text_col)
+    return beside(docs, lambda d: _with_matches(d, at_text, _blocks(benchmark, item_col, item_text_col), window),
+                  results=["word_count", "matches", "words_hit", "contaminated"])
+
+
+def _with_matches(docs: DataFrame, at_text: int, blocks: Iterator[list[tuple[str, str]]],
+                  window: int) -> DataFrame:
     result = docs.select("*", F.lit(0).cast("long").alias("word_count"),
                          F.array().cast(MATCHES_TYPE).alias("matches"))
-    at_text = docs.columns.index(text_col)
     context = docs.sparkSession.sparkContext
-    for items in _blocks(benchmark, item_col, item_text_col):
+    for items in blocks:
         sent = context.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -199,10 +207,11 @@ def _by_words(column: pa.Array) -> Iterator[list[str | None]]:
         yield part
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """``docs`` without the contaminated ones, columns as they were."""
-    return find_benchmark_passages(docs, benchmark, **options).where("not contaminated").select(
-        *docs.columns)
+    at_text = docs.columns.index(text_col)
+    return beside(docs, lambda d: find_benchmark_passages(
+        d, benchmark, text_col=d.columns[at_text], **options).where("not contaminated"))
 
 
 def run_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

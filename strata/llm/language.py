@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import beside
 from strata.session import scratch_path
 from strata.tables import load_table
 
@@ -226,9 +227,9 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     """``docs`` with ``lang_pred`` and ``score``, its probability among the languages.
 
     A null text, a text without letters and any text under a model without
-    languages give ``und`` and 0. Only the text is looked at."""
+    languages give ``und`` and 0. Only the text is looked at. Input columns named
+    like the two give way to them."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    result = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
     at_text = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +240,11 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
                 [*b.columns[:-2], pa.array([x[0] for x in found], pa.string()),
                  pa.array([x[1] for x in found], pa.float64())], names=b.schema.names)
 
-    return result.mapInArrow(run, result.schema)
+    def judged(docs: DataFrame) -> DataFrame:
+        result = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
+        return result.mapInArrow(run, result.schema)
+
+    return beside(docs, judged, results=["lang_pred", "score"])
 
 
 class _Judge:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import beside
 from strata.tables import load_table
 
 WINDOW_LINES = 3
@@ -43,7 +44,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
     returned unchanged. Rows sharing an id count as one document and do not
     remove each other's lines. A hot window costs one row per occurrence: its
     first place is found by partial aggregation, and the join back is split by
-    adaptive execution."""
+    adaptive execution. Input columns named like the two counts give way to them."""
+    at_id, at_text = docs.columns.index(id_col), docs.columns.index(text_col)
+    return beside(docs, lambda d: _without_repeats(d, d.columns[at_id], d.columns[at_text]),
+                  results=["lines_before", "lines_removed"])
+
+
+def _without_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     windows = _line_windows(docs, id_col, text_col)
     first = (windows.groupBy("_window")
              .agg(F.min(F.struct("_id", "_at")).alias("_first"), F.count("*").alias("_n"))
