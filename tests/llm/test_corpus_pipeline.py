@@ -19,6 +19,13 @@ def test_documents_stay_where_none_has_a_language_label(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 4, 5]
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "another text of the same id"), (2, "a lone text"), (3, "")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted(set(rows))
+
+
 TAKEN = ["_id", "score", "lang_pred", "matches", "word_count", "words_hit", "contaminated", "lines_removed",
          "decoded", "_all", "Tokens", "_input_0"]
 
