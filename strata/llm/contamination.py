@@ -60,7 +60,7 @@ class BenchmarkIndex:
         self.windows = np.zeros((len(rows), window), np.int64)
         for key, r in rows.items():
             self.windows[r, :len(key)] = key
-        self.shortest = int(self.lengths.min()) if len(rows) else 0
+        self.shortest = int(self.lengths.min()) if len(rows) else 1
 
     def _suffixes(self, ids: np.ndarray) -> np.ndarray:
         """Starts of the suffixes that begin with enough known words, sorted by
@@ -134,7 +134,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("i"),
                              F.col(text_col).alias("t")).where("t is not null").distinct()
     size = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES)
+    blocks = max(1, -(-size // BLOCK_BYTES))  # words are counted without items too
     for block in range(blocks):
         yield [tuple(r) for r in items.where(
             F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block).collect()]

@@ -109,7 +109,11 @@ def test_benchmark_passages_match_brute_force(spark, docs, none):
                     names |= owners
         assert (r["word_count"], r["words_hit"], {m["item_id"] for m in r["matches"]}) == (
             len(w), len(hit), names)
-    assert contamination.drop_contaminated(docs, none.withColumn("item_id", F.lit("1"))).count() == len(TEXTS)
+    empty = none.withColumn("item_id", F.lit("1"))
+    assert contamination.drop_contaminated(docs, empty).count() == len(TEXTS)
+    for items in (empty, spark.createDataFrame([("1", None), ("2", "")], "item_id string, text string")):
+        for r in contamination.find_benchmark_passages(docs, items).collect():
+            assert (r["word_count"], r["matches"], r["contaminated"]) == (len(words(r["text"])), [], False)
 
 
 def test_tokens_match_the_public_tokenizer(docs, none):
