@@ -39,7 +39,7 @@ def main(argv=None) -> int:
     def job(name, *params, **flags):
         sp = sub.add_parser(name)
         for prm in params:
-            sp.add_argument(prm)
+            sp.add_argument(prm.rstrip("?"), nargs="?" if prm.endswith("?") else None)
         for flag, default in flags.items():
             sp.add_argument("--" + flag.replace("_", "-"), default=default,
                             type=type(default) if default is not None else str)
@@ -50,7 +50,7 @@ def main(argv=None) -> int:
     job("average-score", "input", "output")
     job("split-comments", "input", "output")
     job("relative-score", "input", "output", strategy="auto")
-    job("latest-comments", "input", "table")
+    job("latest-comments", "input", "output")
     job("upsert-comments", "batch", "table")
     job("hourly-max-views", "input", "output")
     job("hourly-top-page", "input", "output")
@@ -59,7 +59,7 @@ def main(argv=None) -> int:
     job("max-temp-range", "input", "output")
     job("parse-access-logs", "input", "output")
     job("load-access-logs", "input", "keyspace", "table", format="parquet", id_expr=None)
-    job("traffic-correlation", "input", keyspace=None, table=None, format="parquet")
+    job("traffic-correlation", "input?", keyspace=None, table=None, format="parquet")
     job("total-bytes", "keyspace", "table", format="parquet")
     job("shortest-path", "input", "output", "start", "target", max_hops=6)
     job("colour-classifier", "input", "model", features="rgb")
@@ -86,7 +86,7 @@ def main(argv=None) -> int:
         r = comments.relative_score(src.read_comments(spark, a.input), a.strategy)
         write_json_arrays(r, a.output, ["relative_score", "author"])
     elif j == "latest-comments":
-        write_keyed(comments.latest_comments(src.read_comments(spark, a.input)), a.table, ["id"])
+        write_keyed(comments.latest_comments(src.read_comments(spark, a.input)), a.output, ["id"])
     elif j == "upsert-comments":
         comments.upsert_comments(spark, a.table, src.read_comments(spark, a.batch))
     elif j in ("hourly-max-views", "hourly-top-page", "hourly-top-pages"):

@@ -1,4 +1,4 @@
-"""Latest-record deduplication and keyed merges."""
+"""Latest-record deduplication."""
 
 from __future__ import annotations
 
@@ -21,14 +21,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     out = df.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order_col] + rest]) \
               .select(*df.columns)
-
-
-def merge_latest(base: DataFrame, updates: DataFrame, keys: Sequence[str],
-                 order_col: str) -> DataFrame:
-    """Upsert: for every key in ``updates`` its latest update replaces the base
-    row or is inserted; other base rows are kept. Applying the same updates
-    twice gives the same result."""
-    keys = list(keys)
-    newest = latest_per_key(updates, keys, order_col)
-    kept = base.join(newest.select(*keys), keys, "left_anti")
-    return kept.unionByName(newest.select(*base.columns))

@@ -17,8 +17,9 @@ from strata.functions.text import word_pieces
 from strata.operators.dedupe import latest_per_key
 from strata.operators.joins import join_with
 from strata.operators.stats import approx_distinct, approx_median, exact_sum
-from strata.sources.keyed import upsert_keyed
+from strata.session import scratch_path
 from strata.sources.schemas import COMMENT_COLUMNS
+from strata.sources.versioned import merge_version, read_version
 from strata.tables import load_table
 
 def _mean(col):
@@ -158,8 +159,43 @@ def run_latest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_comments(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of crawled records into the comment table stored at
-    ``table_path`` (keyed by id), the newest crawl of each id winning."""
-    return upsert_keyed(spark, table_path, batch.select(*COMMENT_COLUMNS), ["id"], "retrieved_on")
+    ``table_path`` (keyed by id), the newest crawl of each id winning. The first
+    batch creates the table; a merge that breaks off leaves it as it was."""
+    merge_version(batch.select(*COMMENT_COLUMNS), table_path, ["id"], "retrieved_on")
+    return read_version(spark, table_path)
+
+
+def merge_monthly_crawls(comments: DataFrame, table_path: str) -> DataFrame:
+    """Merge the crawls of each calendar month (UTC), in order, into the comment table at
+    ``table_path``. Returns one row per month ``(month, records, inserted, replaced, stored)``:
+    its records, the ids that were new or changed, and the size of the table then. On a
+    rerun after a break the months already merged change nothing."""
+    spark = comments.sparkSession
+    months = scratch_path(spark, "monthly-crawls")
+    crawled = F.date_from_unix_date(F.floor(F.col("retrieved_on") / 86400).cast("int"))
+    batches = comments.select(*COMMENT_COLUMNS, F.date_format(crawled, "yyyy-MM").alias("_month"))
+    # Written by month once, so each merge reads its own batch only.
+    batches.repartition("_month", F.pmod(F.xxhash64("id"), F.lit(32))).write.partitionBy("_month").parquet(months)
+    counts = batches.groupBy("_month").count().orderBy("_month").collect()
+    report = []
+    for month, records in counts:
+        batch = spark.read.schema(comments.select(*COMMENT_COLUMNS).schema).parquet(f"{months}/_month={month}")
+        report.append((month, records, *merge_version(batch, table_path, ["id"], "retrieved_on")))
+    return spark.createDataFrame(report, "month string, records long, inserted long, replaced long, stored long")
+
+
+MERGE_MONTHLY_CRAWLS_SQL = """
+WITH m AS (SELECT DISTINCT id, retrieved_on, strftime(epoch_ms(retrieved_on * 1000), '%Y-%m') AS month FROM comments),
+f AS (SELECT id, month, lag(month) OVER (PARTITION BY id ORDER BY month) AS earlier FROM m GROUP BY id, month),
+n AS (SELECT month, COUNT(*) FILTER (earlier IS NULL) AS inserted, COUNT(earlier) AS replaced FROM f GROUP BY month)
+SELECT month, (SELECT COUNT(*) FROM comments WHERE strftime(epoch_ms(retrieved_on * 1000), '%Y-%m') = month) AS records,
+       inserted, replaced, CAST(SUM(inserted) OVER (ORDER BY month) AS BIGINT) AS stored
+FROM n
+"""
+
+
+def run_merge_monthly_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_monthly_crawls(load_table(spark, data_dir, "comments"), scratch_path(spark, "comment-table"))
 
 
 # --- counts and sketches ----------------------------------------------------

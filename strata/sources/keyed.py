@@ -17,9 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.dedupe import merge_latest
-from strata.session import scratch_path
-
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
     """Write ``df`` as a keyed table at ``path`` (``mode`` overwrite or append)."""
@@ -37,21 +34,6 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def upsert_keyed(spark: SparkSession, path: str, updates: DataFrame,
-                 keys: Sequence[str], order_col: str) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``path`` in place.
-
-    For every key in ``updates`` its row with the greatest ``order_col``
-    replaces the stored row or is inserted. The merged result is first written
-    to a fresh folder below the shared checkpoint folder, so the overwrite
-    never reads the files it replaces. Rerunning the same updates leaves the
-    table unchanged."""
-    staged = scratch_path(spark, "merge")
-    merge_latest(read_keyed(spark, path), updates, keys, order_col).write.parquet(staged)
-    write_keyed(spark.read.parquet(staged), path, keys, mode="overwrite")
-    return read_keyed(spark, path)
-
-
 def read_table(spark: SparkSession, fmt: str, **options) -> DataFrame:
     """Scan a table of any source, e.g. ``read_table(spark, "org.apache.spark.sql.cassandra",
     keyspace="ks", table="access_logs")``; ``fmt="parquet", path=...`` for files."""

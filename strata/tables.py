@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,3 +20,13 @@ def table_glob(data_dir: str, name: str) -> str:
     """A glob matching table ``name`` whether it is stored as one file or as a
     folder; the streaming file source only accepts folders or globs."""
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None when there are none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

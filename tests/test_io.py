@@ -10,7 +10,7 @@ from strata.sinks.files import (write_csv, write_json, write_json_arrays, write_
                                 write_tab_separated)
 from strata.sources.files import (read_adjacency, read_comments, read_lines, read_observations,
                                   read_pagecount_files)
-from strata.sources.keyed import append_keyed, read_keyed, upsert_keyed, write_keyed
+from strata.sources.keyed import append_keyed, read_keyed, write_keyed
 from strata.sources.schemas import COMMENT_COLUMNS
 from strata.tables import load_table
 
@@ -75,17 +75,12 @@ def test_pagecount_and_adjacency_files(spark, tmp_out):
     assert read_adjacency(spark, f"{tmp_out}/g").columns == ["line"]
 
 
-def test_keyed_table_append_and_upsert(spark, tmp_out):
+def test_keyed_table_append(spark, tmp_out):
     path = f"{tmp_out}/t"
     base = spark.createDataFrame([("a", 1, "old"), ("b", 1, "keep")], "id string, v long, s string")
     write_keyed(base, path, ["id"])
-    updates = spark.createDataFrame([("a", 2, "new"), ("a", 3, "newest"), ("c", 1, "ins")],
-                                    "id string, v long, s string")
-    once = sorted(tuple(r) for r in upsert_keyed(spark, path, updates, ["id"], "v").collect())
-    twice = sorted(tuple(r) for r in upsert_keyed(spark, path, updates, ["id"], "v").collect())
-    assert once == twice == [("a", 3, "newest"), ("b", 1, "keep"), ("c", 1, "ins")]
-    append_keyed(updates, path, ["id"])
-    assert read_keyed(spark, path).count() == 6
+    append_keyed(base, path, ["id"])
+    assert sorted(tuple(r) for r in read_keyed(spark, path).collect()) == [("a", 1, "old")] * 2 + [("b", 1, "keep")] * 2
 
 
 def test_log_load_ids_unique_and_repeatable(spark, sf0001, tmp_out):
