@@ -9,6 +9,8 @@ they are small and splits the hot forum's partition otherwise).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from strata.operators.dedupe import latest_per_key
 from strata.operators.joins import join_with
 from strata.operators.stats import approx_distinct, approx_median, exact_sum
 from strata.session import scratch_path
+from strata.sinks.files import write_json
+from strata.sources.files import read_comments
 from strata.sources.schemas import COMMENT_COLUMNS
 from strata.sources.versioned import merge_version, read_version
 from strata.tables import load_table
@@ -68,6 +72,28 @@ def run_split_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_comments(load_table(spark, data_dir, "comments"))
 
 
+def split_comment_files(spark: SparkSession, lines_path: str, output: str, keep_parsed: bool) -> DataFrame:
+    """Split JSON comment records at ``lines_path`` into ``output/positive`` and
+    ``output/negative``; returns ``(cached, positive, negative, seconds)``.
+
+    With ``keep_parsed`` the kept records are held in memory for the second output and
+    released after; without, both outputs parse the lines."""
+    started = time.monotonic()
+    split = split_comments(read_comments(spark, lines_path))
+    if keep_parsed:
+        split.persist()
+    try:
+        for polarity in ("positive", "negative"):
+            write_json(split.where(F.col("polarity") == polarity).drop("polarity"), f"{output}/{polarity}")
+    finally:
+        if keep_parsed:
+            split.unpersist(blocking=True)
+    seconds = time.monotonic() - started
+    counts = [spark.read.text(f"{output}/{polarity}").count() for polarity in ("positive", "negative")]
+    return spark.createDataFrame([(keep_parsed, *counts, seconds)],
+                                 "cached boolean, positive long, negative long, seconds double")
+
+
 # --- score relative to the forum mean ---------------------------------------
 
 def forum_means(comments: DataFrame) -> DataFrame:

@@ -187,3 +187,36 @@ def forecast_tomorrow(model: PipelineModel, tmax: DataFrame) -> DataFrame:
 def run_forecast_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
     path, _ = _trained(spark, data_dir)
     return forecast_tomorrow(PipelineModel.load(path), load_table(spark, data_dir, "tmax"))
+
+
+# --- tests on later years ---------------------------------------------------
+
+def backtest_tmax_model(tmax: DataFrame) -> DataFrame:
+    """``(year, trained, tested, r2, rmse, naive_rmse)``: for every year, a model fitted to all
+    feature rows before it and scored on the year's own, beside the error of repeating
+    yesterday's temperature. The first year has nothing to learn from and no row.
+
+    Features are built once, on the whole table, and stored by year, so each fit reads
+    only the years that it may know."""
+    spark = tmax.sparkSession
+    store = scratch_path(spark, "tmax-features")
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(tmax_features(tmax))
+    by_year = rows.select(F.year("date").alias("year"), "features", "tmax", "yesterday_tmax")
+    by_year.write.partitionBy("year").parquet(store)
+    stored = spark.read.schema(by_year.schema).parquet(store)
+    sizes = stored.groupBy("year").count().orderBy("year").collect()
+    report, trained = [], 0
+    for year, tested in sizes:
+        if trained:
+            scored = _gbt().fit(stored.where(F.col("year") < year)).transform(stored.where(F.col("year") == year))
+            naive = F.col("yesterday_tmax") - F.col("tmax")
+            scores = regression_scores(scored).first()
+            report.append((year, trained, tested, scores["r2"], scores["rmse"],
+                           scored.agg(F.sqrt(F.avg(naive * naive))).first()[0]))
+        trained += tested
+    return spark.createDataFrame(
+        report, "year int, trained long, tested long, r2 double, rmse double, naive_rmse double")
+
+
+def run_backtest_tmax_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest_tmax_model(load_table(spark, data_dir, "tmax"))

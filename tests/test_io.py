@@ -96,3 +96,18 @@ def test_log_load_ids_unique_and_repeatable(spark, sf0001, tmp_out):
     logs.load_access_logs(lines, fixed, id_expr="sha2(concat_ws('|', host, path, "
                                                 "cast(datetime as string)), 256)")
     assert read_keyed(spark, fixed).where(F.length("id") == 64).count() == parsed
+
+
+def test_split_files_with_and_without_kept_records(spark, sf0001, tmp_out):
+    raw = load_table(spark, sf0001, "comments").select(*COMMENT_COLUMNS)
+    write_json(raw, f"{tmp_out}/lines")
+    expected = comments.split_comments(raw).persist()
+    for keep in (True, False):
+        row = comments.split_comment_files(spark, f"{tmp_out}/lines", f"{tmp_out}/{keep}", keep).first()
+        assert row["cached"] is keep and row["seconds"] > 0
+        for polarity in ("positive", "negative"):
+            part = expected.where(F.col("polarity") == polarity).drop("polarity")
+            back = spark.read.schema(part.schema).json(f"{tmp_out}/{keep}/{polarity}")
+            assert row[polarity] == part.count()
+            assert back.exceptAll(part).count() == part.exceptAll(back).count() == 0
+    expected.unpersist()
