@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.columns import beside
@@ -36,15 +36,11 @@ from strata.tables import load_table
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 LEXICON_WORDS = 1 << 17
-MEMO_WORDS = 500_000
+MEMO_PIECES, MEMO_BYTES = 100_000, 4 << 20
 LONG_WORD = 64
 PART_CHARACTERS = 4 << 20
 NO_MERGE = 1 << 40
 
-# Pieces encoded so far by this process with the lexicon of that name; tasks that
-# run one after another in a process share them.
-_pieces_seen: dict[str, dict[str, bytes]] = {}
-
 
 def _byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in the vocabulary file: printable Latin-1
@@ -259,7 +255,8 @@ class WordSplitter:
 
 def frequent_words(docs: DataFrame, special: dict[str, int], most: int = LEXICON_WORDS,
                    text_col: str = "text") -> list[str]:
-    """The ``most`` frequent words over all texts, ties going to the smaller."""
+    """Words that occur so often in all texts that at most ``most`` others do, and more
+    than once. Their least count is found first, so the driver gets no others."""
 
     def words(splitter: WordSplitter, pieces: Counter) -> pd.DataFrame:
         seen = Counter()
@@ -273,15 +270,21 @@ def frequent_words(docs: DataFrame, special: dict[str, int], most: int = LEXICON
         for batch in batches:
             for text in batch["text"]:
                 seen.update(splitter.pieces(text or ""))
-                if len(seen) > MEMO_WORDS:
+                if len(seen) > MEMO_PIECES:
                     yield words(splitter, seen)
                     seen.clear()
         yield words(splitter, seen)
 
     counts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
-    top = (counts.where(F.length("word") <= LONG_WORD).groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(most))
-    return [r["word"] for r in top.collect() if r["word"] not in special]
+    store = scratch_path(docs.sparkSession, "word-counts")
+    (counts.where(F.length("word") <= LONG_WORD).groupBy("word").agg(F.sum("n").alias("n"))
+     .where("n > 1").write.parquet(store))
+    counted = docs.sparkSession.read.parquet(store)
+    upto = Window.orderBy(F.desc("n"))
+    least = (counted.groupBy("n").count().withColumn("words", F.sum("count").over(upto))
+             .where(F.col("words") <= most).agg(F.min("n")).first()[0])
+    return [r["word"] for r in counted.where(F.col("n") >= least).select("word").collect()
+            if r["word"] not in special] if least else []
 
 
 def share_lexicon(spark: SparkSession, table: np.ndarray) -> str:
@@ -310,13 +313,26 @@ def _parts(column: pa.Array) -> Iterator[list[str]]:
         yield part
 
 
+def _texts(tokens: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """The texts that lists of token ids stand for."""
+    found = pc.take(pieces, tokens.flatten())
+    starts = np.frombuffer(found.buffers()[1], np.int64)[found.offset:][:len(found) + 1] \
+        if len(found) else np.zeros(1, np.int64)
+    data = memoryview(found.buffers()[2] or b"") if len(found) else memoryview(b"")
+    sizes = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)
+    ends = starts[np.cumsum([0, *sizes])]
+    return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())],
+                    pa.string())
+
+
 def encode(docs: DataFrame, vocabulary: str, text_col: str = "text",
-           lexicon_words: int = LEXICON_WORDS) -> DataFrame:
-    """``docs`` with ``tokens``, the ids of each whole text.
+           lexicon_words: int = LEXICON_WORDS, decoded: bool = False) -> DataFrame:
+    """``docs`` with ``tokens``, the ids of each whole text, and on request also ``decoded``,
+    the text that these ids stand for, from the same pass.
 
     ``vocabulary`` is the path of a byte-level tokenizer file, read on the driver.
     Special tokens written out in a text become their ids. Null and empty texts
-    give no tokens. An input column named ``tokens`` gives way to the result."""
+    give no tokens. An input column with the name of a result gives way to it."""
     spark = docs.sparkSession
     vocab = Vocabulary(vocabulary)
     words = frequent_words(docs, vocab.special, lexicon_words, text_col)
@@ -327,10 +343,8 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, lexicon = sent.value, Lexicon(np.memmap(SparkFiles.get(name), np.int64, "r"))
-        splitter = WordSplitter(vocab.special)
-        if name not in _pieces_seen:
-            _pieces_seen.clear()
-        memo = _pieces_seen.setdefault(name, {})
+        splitter, memo, held = WordSplitter(vocab.special), {}, 0
+        pieces_of_ids = pa.array(vocab.tokens, pa.large_binary()) if decoded else None
 
         def learn(pieces: list[str]) -> None:
             words = [splitter.words(p) for p in pieces]
@@ -349,21 +363,27 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text",
             rows = []
             for part in _parts(batch.column(at_text)):
                 found = [splitter.pieces(text) for text in part]
-                if len(memo) > MEMO_WORDS:
+                if len(memo) > MEMO_PIECES or held > MEMO_BYTES:
                     memo.clear()
-                learn([p for p in dict.fromkeys(chain.from_iterable(found)) if p not in memo])
+                    held = 0
+                new = [p for p in dict.fromkeys(chain.from_iterable(found)) if p not in memo]
+                learn(new)
+                held += sum(map(len, new))
                 rows += [b"".join(map(memo.__getitem__, pieces)) for pieces in found]
             sizes = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
             ids = pa.array(np.frombuffer(b"".join(rows), np.int32))
+            tokens = pa.ListArray.from_arrays(pa.array(sizes), ids)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(sizes), ids)],
+                [*batch.columns[:-2 if decoded else -1], tokens, *([_texts(tokens, pieces_of_ids)] if decoded else [])],
                 names=batch.schema.names)
 
     def encoded(docs: DataFrame) -> DataFrame:
         result = docs.withColumn("tokens", F.array().cast("array<int>"))
+        if decoded:
+            result = result.withColumn("decoded", F.lit(None).cast("string"))
         return result.mapInArrow(run, result.schema)
 
-    return beside(docs, encoded, results=["tokens"])
+    return beside(docs, encoded, results=["tokens", "decoded"] if decoded else ["tokens"])
 
 
 def decode(docs: DataFrame, vocabulary: str, tokens_col: str = "tokens") -> DataFrame:
@@ -378,15 +398,7 @@ def decode(docs: DataFrame, vocabulary: str, tokens_col: str = "tokens") -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(sent.value, pa.large_binary())
         for batch in batches:
-            lists = batch.column(at_tokens)
-            found = pc.take(pieces, lists.flatten())
-            starts = np.frombuffer(found.buffers()[1], np.int64)[found.offset:][:len(found) + 1] \
-                if len(found) else np.zeros(1, np.int64)
-            data = memoryview(found.buffers()[2] or b"") if len(found) else memoryview(b"")
-            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            ends = starts[np.cumsum([0, *sizes])]
-            texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _texts(batch.column(at_tokens), pieces)],
                                              names=batch.schema.names)
 
     def decoded(docs: DataFrame) -> DataFrame:
@@ -400,8 +412,7 @@ def run_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode(encode(docs, vocabulary).select("doc_id", "tokens"), vocabulary)
-    return decoded.select(
+    return encode(docs, vocabulary, decoded=True).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("tokens", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

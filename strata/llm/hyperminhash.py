@@ -173,7 +173,8 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, i
     chosen = stored(rows.join(names, "content").groupBy("content", "n").agg(F.min("id").alias("id")), "chosen")
     sketches = stored(rows.join(chosen.select("content", "id"), ["content", "id"]).dropDuplicates(["content"])
                       .select("content", "n", "sketch"), "sketches")
-    sets = stored(_full_sets(texts.join(chosen.select("id", "content"), "id"), shingle)
+    # Texts meet the short list of ids by shuffling, at any size, and need no sorting for it.
+    sets = stored(_full_sets(texts.join(chosen.select("id", "content").hint("shuffle_hash"), "id"), shingle)
                   .dropDuplicates(["content"]), "sets")
 
     def side(frame: DataFrame, name: str) -> DataFrame:

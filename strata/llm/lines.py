@@ -1,10 +1,10 @@
 """Removal of passages that repeat across or within documents, by lines.
 
-Every three consecutive lines form a window. A window that occurs more than
-once in the corpus is kept where it occurs first (smallest document id, then
-smallest position); everywhere else its three lines are covered, and lines
-covered by any such window go. Single common lines therefore stay, while longer
-repeated passages go whole. Built-in Spark expressions only.
+Every three consecutive lines of text form a window, whatever blank lines lie between
+them. A window that occurs more than once in the corpus is kept where it occurs first
+(smallest document id, then smallest position); everywhere else it covers its lines,
+and lines covered by any such window go. One or two common lines therefore stay, while
+longer repeated passages go whole. Built-in Spark expressions only.
 """
 
 from __future__ import annotations
@@ -19,19 +19,18 @@ WINDOW_LINES = 3
 
 
 def _line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(_id, _at, _window)``: hash of every window that holds some text."""
+    """``(_id, _text, _at, _end, _window)``: the text's hash, and first and last line and hash
+    of every window."""
+    numbered = F.transform(F.split(F.col(text_col), "\n"), lambda line, i: F.struct(
+        i.alias("at"), F.when(F.btrim(line) != "", F.xxhash64(F.btrim(line))).alias("hash")))
     hashes = docs.where(F.col(text_col).contains("\n")).select(
-        F.col(id_col).alias("_id"),
-        F.transform(F.split(F.col(text_col), "\n"),
-                    lambda line: F.when(F.btrim(line) != "", F.xxhash64(F.btrim(line)))
-                    .otherwise(F.lit(0))).alias("_lines"))
+        F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"),
+        F.filter(numbered, lambda line: line["hash"].isNotNull()).alias("_lines"))
     last = F.size("_lines") - WINDOW_LINES
-    windows = F.transform(F.sequence(F.lit(0), last),
-                          lambda i: F.slice("_lines", i + 1, WINDOW_LINES))
-    return (hashes.where(last >= 0)
-            .select("_id", F.posexplode(windows).alias("_at", "_window"))
-            .where(F.exists("_window", lambda h: h != 0))
-            .select("_id", "_at", F.xxhash64("_window").alias("_window")))
+    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("_lines", i + 1, WINDOW_LINES))
+    return (hashes.where(last >= 0).select("_id", "_text", F.explode(windows).alias("_lines"))
+            .select("_id", "_text", F.col("_lines")[0]["at"].alias("_at"),
+                    F.col("_lines")[WINDOW_LINES - 1]["at"].alias("_end"), F.xxhash64("_lines.hash").alias("_window")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
@@ -39,10 +38,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
     """``docs`` with repeated passages cut from ``text_col``, plus
     ``lines_before`` and ``lines_removed``.
 
-    Lines are compared without surrounding spaces; windows of blank lines do not
-    count. Texts of fewer than three lines, null texts and rows without an id are
-    returned unchanged. Rows sharing an id count as one document and do not
-    remove each other's lines. A hot window costs one row per occurrence: its
+    Lines are compared without surrounding spaces; blank lines within a repeated
+    passage go with it. Texts of fewer than three lines, null texts and rows without an
+    id are returned unchanged. Different texts under one id are documents of their own,
+    while a row given twice keeps its lines in both. A hot window costs one row per occurrence: its
     first place is found by partial aggregation, and the join back is split by
     adaptive execution. Input columns named like the two counts give way to them."""
     at_id, at_text = docs.columns.index(id_col), docs.columns.index(text_col)
@@ -53,15 +52,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
 def _without_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     windows = _line_windows(docs, id_col, text_col)
     first = (windows.groupBy("_window")
-             .agg(F.min(F.struct("_id", "_at")).alias("_first"), F.count("*").alias("_n"))
+             .agg(F.min(F.struct("_id", "_text", "_at")).alias("_first"), F.count("*").alias("_n"))
              .where("_n > 1").select("_window", "_first"))
     covered = (windows.join(first, "_window")
-               .where(F.col("_id").isNotNull() & (F.struct("_id", "_at") != F.col("_first")))
-               .groupBy("_id").agg(F.collect_set("_at").alias("_starts")))
-    gone = F.array_distinct(F.flatten(F.transform(
-        "_starts", lambda p: F.sequence(p, p + WINDOW_LINES - 1))))
-    joined = docs.join(covered.select("_id", gone.alias("_gone")),
-                       F.col(id_col) == F.col("_id"), "left")
+               .where(F.col("_id").isNotNull() & (F.struct("_id", "_text", "_at") != F.col("_first")))
+               .groupBy("_id", "_text").agg(F.collect_set(F.struct("_at", "_end")).alias("_covered")))
+    gone = F.array_distinct(F.flatten(F.transform("_covered", lambda w: F.sequence(w["_at"], w["_end"]))))
+    joined = docs.join(covered.select("_id", "_text", gone.alias("_gone")),
+                       (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_text")), "left")
     split = joined.withColumn("_all", F.split(F.col(text_col), "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_all") - 1), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(

@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.shingles import U64, ShingleHasher, mix, shared_keys
-from strata.operators.joins import bounded_broadcast
 from strata.session import scratch_path
 from strata.tables import load_table
 
@@ -89,23 +88,24 @@ def _measured(texts: DataFrame, shingle: int, sample_below: np.uint64) -> DataFr
         hasher = ShingleHasher(shingle)
         for b in batches:
             sets = [hasher(t) for t in b["text"]]
-            yield pd.DataFrame({"id": b["id"], "n": [len(s) for s in sets],
+            yield pd.DataFrame({"id": b["id"], "text_hash": b["text_hash"], "n": [len(s) for s in sets],
                                 "sampled": [int(np.searchsorted(s, sample_below)) for s in sets],
                                 "content": [_content(s) for s in sets]})
 
-    return texts.mapInPandas(measure, "id long, n long, sampled long, content long")
+    return (texts.withColumn("text_hash", F.xxhash64("text"))
+            .mapInPandas(measure, "id long, text_hash long, n long, sampled long, content long"))
 
 
 def _sets(texts: DataFrame, shingle: int) -> DataFrame:
     """``(id, n, shingles, parity)`` of the texts whose set is the one named
-    ``content``. ``parity`` has a bit for each of ``PARITY_BITS`` hash ranges: whether
+    ``content``, which is its id from here on. ``parity`` has a bit for each of ``PARITY_BITS`` hash ranges: whether
     the set has an odd number of shingles there."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = ShingleHasher(shingle)
         for b in batches:
             sets = [hasher(t) for t in b["text"]]
-            rows = [(i, len(s), s.view(np.int64), _parity(s)) for i, s, c in zip(b["id"], sets, b["content"])
+            rows = [(c, len(s), s.view(np.int64), _parity(s)) for s, c in zip(sets, b["content"])
                     if _content(s) == c]
             yield pd.DataFrame(rows, columns=["id", "n", "shingles", "parity"])
 
@@ -127,12 +127,13 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, n_shingles, component_id)`` for every document with an id.
+    """``(id, n_shingles, component_id, text_hash)`` for every document with an id.
 
     ``component_id`` is the smallest id reachable by links, the document's own
     included. Null, empty and blank texts have no shingles and link with nothing.
-    Ids are integers; rows with a null id are left out, and rows that repeat an id
-    are taken as parts of one document. Texts are compared whole."""
+    Ids are integers; rows with a null id are left out. Different texts under one id are
+    compared each on its own; ``text_hash``, their ``xxhash64``, tells them apart. Texts are
+    compared whole."""
     spark = docs.sparkSession
     work = scratch_path(spark, "near-duplicates")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -152,19 +153,18 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         for s in map(hasher, batch["text"]):
             yield _content(s), s[:np.searchsorted(s, sample_below)]
 
-    seen = (shared_keys(texts, sampled, buckets, count_only=True)
-            .groupBy(F.col("owner").alias("content")).agg(F.sum("shared").alias("shared")))
+    seen = shared_keys(texts, sampled, buckets, count_only=True).withColumnRenamed("owner", "content")
     alone = F.col("sampled") - F.coalesce("shared", F.lit(0))
     likely = (measured.where("n > 0").groupBy("content", "n", "sampled").agg(F.min("id").alias("id"))
               .join(seen, "content", "left").where(100 * alone <= (100 - percent) * F.col("n"))
               .select("id", "content"))
-    sets = stored(_sets(texts.join(bounded_broadcast(stored(likely, "likely")), "id"), shingle)
+    # Texts meet the short list of ids by shuffling, at any size, and need no sorting for it.
+    sets = stored(_sets(texts.join(stored(likely, "likely").hint("shuffle_hash"), "id"), shingle)
                   .dropDuplicates(["id"]), "sets")
 
     shared = (shared_keys(sets.select("id", "shingles"),
                           lambda b: ((i, s.view(U64)) for i, s in zip(b["id"], b["shingles"])),
-                          buckets, count_only=True)
-              .groupBy(F.col("owner").alias("id")).agg(F.sum("shared").alias("shared")))
+                          buckets, count_only=True).withColumnRenamed("owner", "id"))
     members = stored(sets.select("id", "n", "parity").join(shared, "id")
                      .where(100 * F.col("shared") >= percent * F.col("n")), "members")
     blocks = stored(shared_keys(
@@ -206,15 +206,18 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     found = _links(pairs, sets, percent).where("linked").select("a", "b")
     joined = connected_components(compared.where("linked").select("a", "b").unionByName(found))
 
-    copies = measured.where("n > 0").groupBy("content").agg(F.min("id").alias("node"))
-    names = copies.join(joined, "node", "left").select(
-        "content", F.coalesce("component", "node").alias("component_id"))
+    names = measured.where("n > 0").groupBy("content").agg(F.min("id").alias("first"))
+    names = stored(names.join(joined.withColumnRenamed("node", "content"), "content", "left")
+                   .withColumn("component", F.coalesce("component", "content")), "names")
+    smallest = names.groupBy("component").agg(F.min("first").alias("component_id"))
+    names = names.join(smallest, "component").select("content", "component_id")
     return (measured.join(names, "content", "left")
             .select("id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
+                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+                    "text_hash"))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 percent."""
     linked = link_documents(load_table(spark, data_dir, "documents"), shingle=3, percent=90)
-    return linked.withColumnRenamed("id", "doc_id")
+    return linked.withColumnRenamed("id", "doc_id").drop("text_hash")

@@ -80,7 +80,7 @@ def shared_keys(rows: DataFrame, keys_of, buckets: int, count_only: bool = False
 
     ``keys_of`` maps a pandas batch of ``rows`` to an iterator of
     ``(owner, array of 64-bit keys)``. Returns ``(key, owner)`` rows, or with
-    ``count_only`` ``(owner, shared)`` counts to be summed by owner.
+    ``count_only`` one row ``(owner, shared)`` for each owner of such keys.
 
     Keys travel packed, one row per batch and bucket. A batch that sees a key with
     many owners sends two of them to the key's bucket, which proves to all others
@@ -109,10 +109,23 @@ def shared_keys(rows: DataFrame, keys_of, buckets: int, count_only: bool = False
             keys, owners, _, sizes = _sorted_groups(keys, owners)
             keys, owners = keys[sizes > 1], owners[sizes > 1]
         if count_only:
+            # Counts leave packed as well, by what owners they are for.
             who, n = np.unique(owners, return_counts=True)
-            return pd.DataFrame({"owner": who, "shared": n})
+            place = who % buckets
+            order = np.argsort(place, kind="stable")
+            cuts = np.flatnonzero(np.diff(place[order])) + 1
+            return pd.DataFrame([(int(place[p[0]]), who[p].tobytes(), n[p].tobytes())
+                                 for p in np.split(order, cuts) if len(p)], columns=["place", "owners", "counts"])
         return pd.DataFrame({"key": keys.view(np.int64), "owner": owners})
 
     packed = rows.mapInPandas(spread, "bucket int, keys binary, owners binary, counts binary")
-    return packed.groupBy("bucket").applyInPandas(
-        meet, "owner long, shared long" if count_only else "key long, owner long")
+    if not count_only:
+        return packed.groupBy("bucket").applyInPandas(meet, "key long, owner long")
+
+    def total(group: pd.DataFrame) -> pd.DataFrame:
+        owners, counts = (np.frombuffer(b"".join(group[c]), np.int64) for c in ("owners", "counts"))
+        who, place = np.unique(owners, return_inverse=True)
+        return pd.DataFrame({"owner": who, "shared": np.bincount(place, counts).astype(np.int64)})
+
+    met = packed.groupBy("bucket").applyInPandas(meet, "place int, owners binary, counts binary")
+    return met.groupBy("place").applyInPandas(total, "owner long, shared long")

@@ -26,6 +26,13 @@ def test_repeated_rows_stay_once(spark):
     assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted(set(rows))
 
 
+def test_unique_text_stays_beside_a_copy_under_its_id(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "a text found nowhere else")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [rows[0], rows[2]]
+
+
 TAKEN = ["_id", "score", "lang_pred", "matches", "word_count", "words_hit", "contaminated", "lines_removed",
          "decoded", "_all", "Tokens", "_input_0"]
 

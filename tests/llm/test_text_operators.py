@@ -62,6 +62,13 @@ def test_near_duplicates_match_brute_force(docs, none):
     assert near_duplicates.link_documents(none).count() == 0
 
 
+def test_texts_under_one_id_keep_their_links(spark):
+    one, two = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    rows = [(5, one), (5, two), (6, one + " x"), (7, two + " x"), (8, two)]
+    got = near_duplicates.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted((r["id"], r["component_id"]) for r in got) == [(5, 5), (5, 5), (6, 5), (7, 5), (8, 5)]
+
+
 def test_repeated_passages_match_brute_force(docs, none):
     seen, want = set(), {}
     for i, t in enumerate(TEXTS):
@@ -122,6 +129,8 @@ def test_tokens_match_the_public_tokenizer(docs, none):
     for r in bpe.decode(bpe.encode(docs, path, lexicon_words=50), path).collect():
         assert r["tokens"] == tokenizer.encode(r["text"] or "", add_special_tokens=False).ids
         assert r["decoded"] == (r["text"] or "")
+    both = {r["doc_id"]: r["decoded"] for r in bpe.encode(docs, path, decoded=True).collect()}
+    assert both == {i: t or "" for i, t in enumerate(TEXTS)}
     assert bpe.encode(none, path).count() == 0
 
 
@@ -181,6 +190,37 @@ def test_repeated_line_windows_are_cut(spark, none):
     assert lines.drop_repeated_lines(rows).count() == 7 and lines.drop_repeated_lines(none).count() == 0
 
 
+def test_line_windows_match_brute_force(spark):
+    rnd = random.Random(6)
+    pool = ["a", "b", "c", " a ", "", "d", "  "]
+    rows = [(i // 2, "\n".join(rnd.choice(pool) for _ in range(rnd.randint(1, 12)))) for i in range(60)]
+    rows += [(70, "Share"), (71, "\n\nShare\n\nbut not this"), (72, "\n\nShare\n\nnor that"), rows[5]]
+    first, windows = {}, {}
+    for i, text in sorted(set(rows), key=lambda r: r[0]):
+        at = [(n, line.strip()) for n, line in enumerate(text.split("\n")) if line.strip()]
+        windows[i, text] = [(tuple(x for _, x in at[k:k + 3]), at[k][0], at[k + 2][0]) for k in range(len(at) - 2)]
+        for w, start, _ in windows[i, text]:
+            first.setdefault(w, []).append((i, text, start))
+    got = spark.createDataFrame(rows, "doc_id long, text string").withColumn("was", F.col("text"))
+    for r in lines.drop_repeated_lines(got.repartition(4)).collect():
+        own, gone = (r["doc_id"], r["was"]), set()
+        for w, start, end in windows[own]:
+            places = [p for p in first[w] if p[0] == first[w][0][0]]
+            if len({p[1] for p in places}) > 1 and r["doc_id"] == places[0][0]:
+                break  # which of two texts under one id comes first is not fixed here
+            if (*own, start) != places[0]:
+                gone |= set(range(start, end + 1))
+        else:
+            kept = [x for n, x in enumerate(r["was"].split("\n")) if n not in gone]
+            assert (r["text"], r["lines_removed"]) == ("\n".join(kept), len(gone))
+
+
+def test_texts_under_one_id_keep_their_lines(spark):
+    rows = [(0, "a\nb\nc"), (1, "x\na\nb\nc\nalone"), (1, "one\ntwo\nthree\nfour\nfive"), (1, "one\ntwo\nthree\nfour\nfive")]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in got) == ["a\nb\nc"] + ["one\ntwo\nthree\nfour\nfive"] * 2 + ["x\nalone"]
+
+
 def test_decisions_reach_aliases(spark):
     rules = spark.createDataFrame(urls.RULES, "host string, path string, decision string")
     pages = spark.createDataFrame(
