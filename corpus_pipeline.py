@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.bpe import decode, encode
+from strata.llm.bpe import encode
 from strata.llm.columns import beside
 from strata.llm.contamination import drop_contaminated
 from strata.llm.language import UNKNOWN_LANGUAGE, predict, train
@@ -45,8 +45,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates stays, the one of smallest id.
     Of rows with the same id and text, one stays."""
-    others = link_documents(docs).where("id != component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    others = link_documents(docs).where("id != component_id").alias("other")
+    is_other = (docs["doc_id"] == F.col("other.id")) & (F.xxhash64(docs["text"]) == F.col("other.text_hash"))
+    return docs.join(others, is_other, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the text again."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return beside(docs, lambda d: decode(encode(d, vocabulary), vocabulary).withColumn("decodes", same),
+    return beside(docs, lambda d: encode(d, vocabulary, decoded=True).withColumn("decodes", same),
                   keep=["text"], results=["tokens", "decodes"])
 
 
