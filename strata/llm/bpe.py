@@ -36,7 +36,7 @@ from strata.tables import load_table
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 LEXICON_WORDS = 1 << 17
-MEMO_PIECES, MEMO_BYTES = 100_000, 4 << 20
+MEMO_PIECES, MEMO_BYTES = 400_000, 16 << 20
 LONG_WORD = 64
 PART_CHARACTERS = 4 << 20
 NO_MERGE = 1 << 40
