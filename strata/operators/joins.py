@@ -3,33 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Upper bound on the rows of a side that may be broadcast on request.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from strata.session import scratch_path
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check runs a count over ``small`` (usually an aggregate, so cheap).
-    Beyond the bound the frame is returned unmarked and the join shuffles."""
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
+def bounded_broadcast(small: DataFrame) -> DataFrame:
+    """Store ``small`` and read it back, so that it is computed once and its size in
+    bytes is known when it is joined: up to ``spark.sql.autoBroadcastJoinThreshold``
+    Spark broadcasts it, beyond that the join shuffles."""
+    store = scratch_path(small.sparkSession, "join-side")
+    small.write.parquet(store)
+    return small.sparkSession.read.parquet(store)
 
 
 def join_with(big: DataFrame, small: DataFrame, on, how: str = "inner",
-              strategy: str = "auto", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              strategy: str = "auto") -> DataFrame:
     """Join ``big`` with a per-key result ``small``.
 
     ``strategy``: ``auto`` lets adaptive execution choose from measured sizes
     (broadcast below ``spark.sql.adaptive.autoBroadcastJoinThreshold``,
     otherwise a sort-merge join with skewed partitions split); ``broadcast``
-    broadcasts after checking ``max_rows``; ``shuffle`` forbids broadcasting.
+    broadcasts after checking its size in bytes; ``shuffle`` forbids broadcasting.
     All three give the same rows."""
     if strategy == "broadcast":
-        small = bounded_broadcast(small, max_rows)
+        small = bounded_broadcast(small)
     elif strategy == "shuffle":
         return big.hint("shuffle_merge").join(small.hint("shuffle_merge"), on, how)
     elif strategy != "auto":

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import bounded_broadcast
+from strata.session import scratch_path
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -34,14 +35,16 @@ def exact_sum(col: Column) -> Column:
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, ranges: int = 256) -> DataFrame:
     """Exact median of ``value`` per group: ``(keys..., n, total, median)``.
 
-    Rows are first counted per distinct value, so neither a large group nor a very
+    Rows are first counted per distinct value, and the counts stored, so neither a large group nor a very
     common value passes through one task. The distinct values of each group are cut
     into ranges, the counts of the ranges tell which of them hold the middle ranks,
     and only their distinct values are ranked, weighted by their counts. For an even
     count the median is the mean of the two middle values."""
     keys = list(keys)
-    counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
-               .agg(F.count("*").alias("_n")))
+    store = scratch_path(df.sparkSession, "value-counts")
+    (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
+     .agg(F.count("*").alias("_n")).write.parquet(store))
+    counted = df.sparkSession.read.parquet(store)
     groups = counted.groupBy(*keys).agg(
         F.sum("_n").alias("n"), F.sum(F.col("_v") * F.col("_n")).alias("total"),
         F.array_distinct(F.percentile_approx("_v", [i / ranges for i in range(1, ranges)])).alias("_cuts"))
