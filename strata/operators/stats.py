@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import bounded_broadcast
 from strata.session import scratch_path
 
 
@@ -48,7 +47,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, ranges: int = 2
     groups = counted.groupBy(*keys).agg(
         F.sum("_n").alias("n"), F.sum(F.col("_v") * F.col("_n")).alias("total"),
         F.array_distinct(F.percentile_approx("_v", [i / ranges for i in range(1, ranges)])).alias("_cuts"))
-    placed = counted.join(bounded_broadcast(groups), keys).withColumn(
+    placed = counted.join(groups, keys).withColumn(
         "_range", F.size(F.filter("_cuts", lambda c: c <= F.col("_v"))))
     first, second = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
     upto = Window.partitionBy(*keys).orderBy("_range")
@@ -56,7 +55,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, ranges: int = 2
     middle = (sizes.withColumn("_before", F.sum("_size").over(upto) - F.col("_size"))
               .where((F.col("_before") < second) & (F.col("_before") + F.col("_size") >= first))
               .select(*keys, "_range", "_before"))
-    ranked = placed.join(bounded_broadcast(middle), [*keys, "_range"]).withColumn(
+    ranked = placed.join(middle, [*keys, "_range"]).withColumn(
         "_last", F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy("_v")))
     holds = lambda rank: (F.col("_last") - F.col("_n") < rank) & (F.col("_last") >= rank)
     return (ranked.where(holds(first) | holds(second)).groupBy(*keys)

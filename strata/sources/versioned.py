@@ -54,6 +54,12 @@ def _buckets(spark: SparkSession, path: str, version: int) -> dict[int, tuple[st
     return {r["bucket"]: (r["folder"], r["rows"]) for r in rows}
 
 
+def _publish(spark: SparkSession, path: str, version: int, buckets: dict[int, tuple[str, int]]) -> None:
+    """Make a version visible: one file, which appears whole or not at all."""
+    rows = [(bucket, folder, count) for bucket, (folder, count) in buckets.items()]
+    spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.parquet(f"{path}/versions/version={version}")
+
+
 def _read(spark: SparkSession, path: str, folders: Sequence[str], schema: T.StructType) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
@@ -100,17 +106,21 @@ def merge_version(updates: DataFrame, path: str, keys: Sequence[str], order_col:
     rows = changes.select("row.*")
     changed = {r["bucket"]: r for r in changes.select("row.*", "_inserted").groupBy(bucket.alias("bucket"))
                .agg(F.count("*").alias("rows"), F.count_if("_inserted").alias("inserted")).collect()}
-    if not changed:
+    folder = f"data/{buckets}-{version + 1}-{uuid4().hex}"
+    if not changed and known:
         return Merged(0, 0, sum(n for _, n in known.values()))
+    if not changed:  # a first merge without rows still makes a table
+        rows.write.parquet(f"{path}/{folder}/_bucket=0")
+        known[0] = (f"{folder}/_bucket=0", 0)
+        _publish(spark, path, version + 1, known)
+        return Merged(0, 0, 0)
 
     kept = _read(spark, path, [known[b][0] for b in changed if b in known], schema).alias("k")
     kept = kept.join(rows.select(*keys).alias("c"), same("k", "c"), "left_anti")
-    folder = f"data/{buckets}-{version + 1}-{uuid4().hex}"
     (kept.unionByName(rows).withColumn("_bucket", bucket).repartition(len(changed), "_bucket")
      .sortWithinPartitions("_bucket", *keys).write.partitionBy("_bucket").parquet(f"{path}/{folder}"))
     for b, r in changed.items():
         known[b] = (f"{folder}/_bucket={b}", known.get(b, ("", 0))[1] + r["inserted"])
-    (spark.createDataFrame([(b, f, n) for b, (f, n) in known.items()], VERSION_SCHEMA).coalesce(1)
-     .write.parquet(f"{path}/versions/version={version + 1}"))
+    _publish(spark, path, version + 1, known)
     inserted = sum(r["inserted"] for r in changed.values())
     return Merged(inserted, sum(r["rows"] for r in changed.values()) - inserted, sum(n for _, n in known.values()))

@@ -37,6 +37,12 @@ def test_null_keys_are_one_key(spark, tmp_out):
     assert table(spark, tmp_out) == [(None, 3, "z")]
 
 
+def test_first_merge_without_rows(spark, tmp_out):
+    assert merge(spark, tmp_out, []) == Merged(0, 0, 0) and table(spark, tmp_out) == []
+    assert merge(spark, tmp_out, [("a", 1, "x")]) == Merged(1, 0, 1)
+    assert table(spark, tmp_out) == [("a", 1, "x")]
+
+
 def test_broken_merge_leaves_table_and_completes(spark, tmp_out, monkeypatch):
     merge(spark, tmp_out, [(str(i), 1, "old") for i in range(20)])
     before = table(spark, tmp_out)
