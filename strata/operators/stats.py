@@ -40,15 +40,19 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, ranges: int = 2
     and only their distinct values are ranked, weighted by their counts. For an even
     count the median is the mean of the two middle values."""
     keys = list(keys)
-    store = scratch_path(df.sparkSession, "value-counts")
-    (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
-     .agg(F.count("*").alias("_n")).write.parquet(store))
-    counted = df.sparkSession.read.parquet(store)
+    spark, work = df.sparkSession, scratch_path(df.sparkSession, "median")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    counted = stored(df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
+                     .agg(F.count("*").alias("_n")), "counts")
     groups = counted.groupBy(*keys).agg(
         F.sum("_n").alias("n"), F.sum(F.col("_v") * F.col("_n")).alias("total"),
         F.array_distinct(F.percentile_approx("_v", [i / ranges for i in range(1, ranges)])).alias("_cuts"))
-    placed = counted.join(groups, keys).withColumn(
-        "_range", F.size(F.filter("_cuts", lambda c: c <= F.col("_v"))))
+    placed = stored(counted.join(groups, keys).withColumn(
+        "_range", F.size(F.filter("_cuts", lambda c: c <= F.col("_v")))).drop("_cuts"), "ranges")
     first, second = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
     upto = Window.partitionBy(*keys).orderBy("_range")
     sizes = placed.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size"), F.first("n").alias("n"))
