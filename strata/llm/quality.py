@@ -1,7 +1,8 @@
 """Document quality by weak supervision.
 
 Each rule looks at one property of a text and votes good (1), bad (-1) or
-abstains (0). No rule is trusted outright: expectation-maximisation estimates
+abstains (0). A rule that merely finds no defect of its own kind abstains: it says
+nothing about the others. No rule is trusted outright: expectation-maximisation estimates
 how often each rule is right from how the rules agree with each other over the
 whole corpus, and a document is kept when the posterior probability that it is
 good, given its votes and those accuracies, reaches one half.
@@ -23,6 +24,8 @@ from strata.tables import load_table
 SEPARATORS = " \t\n\x0b\x0c\r"
 SEPARATOR_RUN = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+# A word of letters, inner apostrophes and hyphens, with punctuation around it at most.
+PLAIN_WORD = r"(?<!\S)[\"'“‘«(\[¿¡]*+\p{L}[\p{L}\p{M}'’-]*+[.,;:!?…)\]»”\"]*+(?!\S)"
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -34,27 +37,23 @@ def _ratio(part: str, whole: str) -> Column:
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
-def _vote(good: Column, bad: Column) -> Column:
-    return F.when(bad, -1).when(good, 1).otherwise(0)
+def _bad(defect: Column) -> Column:
+    return F.when(defect, -1).otherwise(0)
 
 
 def rules() -> dict[str, Column]:
     """The votes, by rule name, over the columns of ``text_measures``."""
     length = _ratio("word_chars", "n_words")
-    symbols = _ratio("n_symbols", "n_words")
-    repeats = _ratio("n_repeat_words", "n_words")
-    lines = _ratio("n_dup_lines", "n_lines")
-    capitals = _ratio("n_capitals", "word_chars")
-    shouts = _ratio("n_shouts", "n_words")
-    variety = _ratio("n_distinct_words", "n_words")
+    plain = _ratio("n_plain_words", "n_words")
     return {
-        "word_length": _vote(length.between(3.5, 7.5), (length < 2.5) | (length > 12)),
-        "symbols": _vote(symbols < 0.02, symbols > 0.1),
-        "repeated_words": _vote(repeats < 0.2, repeats > 0.3),
-        "repeated_lines": _vote(lines < 0.05, lines > 0.3),
-        "capitals": _vote(capitals < 0.15, capitals > 0.3),
-        "exclamations": _vote(shouts < 0.05, shouts > 0.2),
-        "variety": _vote((variety > 0.4) & (F.col("n_words") >= MIN_WORDS), variety < 0.2),
+        "word_length": _bad((length < 2.5) | (length > 12)),
+        "symbols": _bad(_ratio("n_symbols", "n_words") > 0.1),
+        "repeated_words": _bad(_ratio("n_repeat_words", "n_words") > 0.3),
+        "repeated_lines": _bad(_ratio("n_dup_lines", "n_lines") > 0.3),
+        "capitals": _bad(_ratio("n_capitals", "word_chars") > 0.3),
+        "exclamations": _bad(_ratio("n_shouts", "n_words") > 0.2),
+        "variety": _bad(_ratio("n_distinct_words", "n_words") < 0.2),
+        "plain_words": F.when(plain < 0.6, -1).when(plain > 0.8, 1).otherwise(0),
     }
 
 
@@ -100,6 +99,7 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_capitals": count(r"\p{Lu}"),
         "n_shouts": count("!"),
+        "n_plain_words": count(PLAIN_WORD),
         "n_distinct_words": F.size(F.array_distinct("_words")),
     }
     return ordered.select(id_col, *[c.cast("long").alias(n) for n, c in counts.items()])

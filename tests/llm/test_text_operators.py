@@ -166,11 +166,38 @@ def test_repeat_measures_and_verdicts(docs, none):
         windows = [tuple(w[i:i + 3]) for i in range(len(w) - 2)]
         covered = {i + k for i, x in enumerate(windows) if windows.count(x) > 1 for k in range(3)}
         assert (r["n_words"], r["n_repeat_words"], r["word_chars"]) == (len(w), len(covered), sum(map(len, w)))
+        full = [x for x in (TEXTS[r["doc_id"]] or "").split("\n") if x.strip(quality.SEPARATORS)]
+        assert (r["n_symbols"], r["n_dup_lines"]) == (
+            sum(c in "#*$%&|<>" for x in w for c in x), len(full) - len(set(full)))
         assert r["base_failed"] == (len(w) < 50 or 2 * len(covered) > len(w))
         assert not (r["base_failed"] and r["kept"])
     assert quality.score_quality(none).count() == 0
 
 
+def test_rule_accuracies_are_recovered(spark):
+    rnd, planted = random.Random(4), {"a": 0.95, "b": 0.85, "c": 0.7, "d": 0.9}
+    rows = []
+    for _ in range(20000):
+        truth = 1 if rnd.random() < 0.8 else -1
+        rows.append([0 if rnd.random() < 0.2 else truth if rnd.random() < a else -truth for a in planted.values()])
+    votes = spark.createDataFrame(rows, ", ".join(f"vote_{n} int" for n in planted))
+    good, found = quality.estimate_accuracies(votes, list(planted))
+    assert good == pytest.approx(0.8, abs=0.03) and found == pytest.approx(planted, abs=0.03)
+
+
+def test_noisy_texts_are_rejected_and_clean_ones_kept(spark):
+    rnd = random.Random(9)
+    word = lambda: "".join(rnd.choice("etaoinshr") for _ in range(rnd.randint(2, 8)))
+    clean = [" ".join(word() for _ in range(80)) + "." for _ in range(40)]
+    # Deliberately corrupted texts, made up for this test.
+    noisy = [" ".join(word() + rnd.choice(["$$$", "&&&"]) for _ in range(80)) for _ in range(4)]
+    noisy += [" | ".join(word() for _ in range(80)) for _ in range(4)]
+    rows = [(i, t) for i, t in enumerate(clean + noisy)]
+    got = quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if r["kept"]} == set(range(len(clean)))
+    assert not any(r["base_failed"] for r in got)
+
+
 def test_shards_are_equal_and_mixed(spark, none):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"),
                                     F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, "b").alias("source"))
