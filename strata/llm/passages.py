@@ -39,7 +39,6 @@ PLACE_BITS = 31
 
 # What is known of a run of windows: to be compared, open, or repeated.
 COMPARE, OPEN, REPEATED = 0, 1, 2
-RUNS = "kind int, doc binary, start binary, count binary"
 
 
 class RollingHash:
@@ -136,17 +135,25 @@ def _rank_in_group(keys: np.ndarray) -> np.ndarray:
     return rank
 
 
+def _planes(column: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on. The high bytes
+    of ids, places and counts are mostly alike, so in this order they compress away."""
+    return np.ascontiguousarray(column).view(np.uint8).reshape(len(column), -1).T.tobytes()
+
+
 def _packed(bucket: np.ndarray, kind: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple]:
     """One tuple of packed columns per bucket and kind."""
     order = np.lexsort((kind, bucket))
     b, k = bucket[order], kind[order]
     for part in np.split(order, np.flatnonzero((b[1:] != b[:-1]) | (k[1:] != k[:-1])) + 1):
         if len(part):
-            yield (int(bucket[part[0]]), int(kind[part[0]]), *(c[part].tobytes() for c in columns))
+            yield (int(bucket[part[0]]), int(kind[part[0]]), *(_planes(c[part]) for c in columns))
 
 
 def _read(rows: pd.DataFrame, column: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(rows[column]), kind)
+    width = np.dtype(kind).itemsize
+    parts = [np.frombuffer(x, np.uint8).reshape(width, -1).T for x in rows[column]]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
 
 
 def _run_rows(kind: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> pd.DataFrame:
