@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import WHITESPACE_CLASS
+from strata.operators.graph import StoredEdges
 from strata.operators.graph import bfs_distances as _bfs
 from strata.operators.graph import path_to
 from strata.session import scratch_path
@@ -145,7 +146,7 @@ def page_rank(lines: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
     """``(node, rank)`` after ``rounds`` rounds; the ranks sum to 1.
 
     A node passes its rank on in equal parts along its edges, one without edges to
-    all nodes. Every round is stored in the shared checkpoint folder, so a lost
+    all nodes. The edges are stored by source once, so a round shuffles ranks only, and is stored in the shared checkpoint folder, so a lost
     executor repeats one round only."""
     spark, work = lines.sparkSession, scratch_path(lines.sparkSession, "page-rank")
 
@@ -155,7 +156,8 @@ def page_rank(lines: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
 
     if "line" not in lines.columns:
         lines = lines.withColumnRenamed("value", "line")
-    edges = stored(parse_adjacency(lines), "edges")
+    stored_edges = StoredEdges(parse_adjacency(lines), work)
+    edges = stored_edges.edges
     listed = lines.where(F.instr("line", ":") > 0).select(
         _trim(F.substring_index("line", ":", 1)).alias("node"))
     nodes = listed.unionByName(edges.select(F.col("dst").alias("node"))).distinct()
@@ -165,9 +167,10 @@ def page_rank(lines: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     for step in range(rounds):
         stuck = F.coalesce(ranks.where("leaving is null").agg(F.sum("rank")).scalar(), F.lit(0.0))
-        received = (edges.join(ranks.select(F.col("node").alias("src"), (F.col("rank") / F.col("leaving")).alias("part")),
-                               "src")
-                    .groupBy(F.col("dst").alias("node")).agg(F.sum("part").alias("received")))
+        shares = ranks.where("leaving is not null").select(F.col("node").alias("src"),
+                                                           (F.col("rank") / F.col("leaving")).alias("share"))
+        received = (stored_edges.leaving(shares).groupBy(F.col("dst").alias("node"))
+                    .agg(F.sum("share").alias("received")))
         rank = (1 - damping) / n + damping * (F.coalesce("received", F.lit(0.0)) + stuck / n)
         ranks = stored(ranks.join(received, "node", "left").select("node", "leaving", rank.alias("rank")),
                        f"round-{step + 1}")

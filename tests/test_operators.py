@@ -6,7 +6,7 @@ from collections import deque
 
 from pyspark.sql import functions as F
 
-from strata.operators.graph import bfs_distances, path_to
+from strata.operators.graph import StoredEdges, bfs_distances, path_to
 from strata.operators.stats import approx_distinct, exact_median
 from strata.operators.top import top_one_per_group, top_ties_per_group
 
@@ -83,3 +83,19 @@ def test_bfs_matches_brute_force_on_random_graphs(spark):
             path = [r["node"] for r in path_to(reached, "0", target).collect()]
             assert len(path) == d + 1 and path[0] == "0" and path[-1] == target
             assert all((a, b) in edges for a, b in zip(path, path[1:]))
+
+
+def test_edges_are_not_shuffled_again(spark, tmp_out, capsys):
+    """Hubs are dealt over parts, and a join that cannot broadcast shuffles the nodes only."""
+    pairs = [("hub", str(i)) for i in range(50)] + [(str(i), "hub") for i in range(9)] + [("a", "b")]
+    stored = StoredEdges(spark.createDataFrame(pairs, "src string, dst string"), f"{tmp_out}/edges", edges_per_part=7)
+    nodes = spark.createDataFrame([("hub", 1), ("3", 2), ("none", 3)], "src string, rank int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = stored.leaving(nodes).select("src", "dst", "rank")
+        got = sorted(map(tuple, found.collect()))
+        found.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == sorted([("hub", str(i), 1) for i in range(50)] + [("3", "hub", 2)])
+    assert "Bucketed: true" in capsys.readouterr().out
