@@ -55,6 +55,7 @@ def main(argv=None) -> int:
     job("hourly-max-views", "input", "output")
     job("hourly-top-page", "input", "output")
     job("hourly-top-pages", "input", "output")
+    job("daily-page-archive", "input", "output")
     job("weather-tmax", "input", "output", prefix="CA")
     job("max-temp-range", "input", "output")
     job("parse-access-logs", "input", "output")
@@ -98,6 +99,8 @@ def main(argv=None) -> int:
             write_lines(r, a.output, F.format_string("%s\t(%d, '%s')", "hour", "views", "title"))
         else:
             write_json(pageviews.hourly_top_pages(pc), a.output)
+    elif j == "daily-page-archive":
+        pageviews.daily_page_archive(src.read_pagecount_files(spark, a.input), a.output)
     elif j == "weather-tmax":
         r = weather.weather_tmax(src.read_observations(spark, a.input), a.prefix)
         write_json(r, a.output, compression="gzip")

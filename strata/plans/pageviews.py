@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.pagecounts import is_article, is_ordinary_page, parse_pagecount_lines
 from strata.functions.text import WHITESPACE_CLASS
 from strata.operators.top import top_one_per_group, top_ties_per_group
+from strata.session import scratch_path
 from strata.tables import load_table
 
 # Whitespace for the reference SQL: Python's str.split() set, spelled out for RE2.
@@ -247,3 +248,34 @@ def load_pageview_archive(lines: DataFrame, table_path: str, rejects_path: str)
     return rows.unionByName(rejects).groupBy("hour").agg(
         F.count_if(F.col("ok") == 1).alias("loaded"),
         F.count_if(F.col("ok") == 0).alias("rejected"), total("views"), total("bytes"))
+
+
+DAILY_PAGES_SCHEMA = ("day date, language string, title string, views decimal(38,0), "
+                      "hours array<decimal(38,0)>")
+
+
+def daily_pages(raw: DataFrame) -> DataFrame:
+    """``(day, language, title, views, hours)`` of hourly files: a page's views on a day, and
+    in each of its 24 hours. Ill-formed lines and files without a valid day and hour in their
+    name are ignored."""
+    hour = F.substring("hour", 10, 2)
+    lines = parse_pagecounts(raw).where(F.col("hour").rlike("^[0-9]{8}.([01][0-9]|2[0-3])$")).select(
+        F.try_to_date(F.substring("hour", 1, 8), "yyyyMMdd").alias("day"), "language", "title",
+        hour.cast("int").alias("hour"), F.col("views").cast("decimal(28,0)").alias("views"))
+    hourly = [F.coalesce(F.sum(F.when(F.col("hour") == h, F.col("views"))), F.lit(0)).cast("decimal(38,0)")
+              for h in range(24)]
+    return lines.where("day is not null").groupBy("day", "language", "title").agg(
+        F.sum("views").cast("decimal(38,0)").alias("views"), F.array(*hourly).alias("hours"))
+
+
+def daily_page_archive(raw: DataFrame, path: str) -> DataFrame:
+    """Store the daily pages of ``raw`` at ``path``, a folder for each day, and return the whole
+    archive. Days that ``raw`` holds replace their former rows; other days stay as they are."""
+    (daily_pages(raw).write.partitionBy("day").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    archive = raw.sparkSession.read.schema(DAILY_PAGES_SCHEMA).parquet(path)
+    return archive.select("day", "language", "title", "views", "hours")
+
+
+def run_daily_page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_page_archive(load_table(spark, data_dir, "pagecounts"), scratch_path(spark, "daily-pages"))

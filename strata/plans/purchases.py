@@ -13,7 +13,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import WHITESPACE_CLASS
@@ -177,6 +177,39 @@ def run_customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend_summary(load_table(spark, data_dir, "purchases"))
 
 
+def customer_retention(purchases: DataFrame) -> DataFrame:
+    """``(cohort, month, size, active, share, total)``: the customers whose first purchase fell
+    in month ``cohort``, how many of them bought in ``month``, and for how much.
+
+    Rows without a customer or a date belong to no cohort. Purchases are summed per customer
+    and month before anything else, so a busy customer is a few rows."""
+    monthly = (purchases.where("custid is not null and pdate is not null")
+               .groupBy("custid", F.date_format("pdate", "yyyy-MM").alias("month"))
+               .agg(F.sum("amount").alias("amount"))
+               .withColumn("cohort", F.min("month").over(Window.partitionBy("custid"))))
+    cohorts = monthly.groupBy("cohort", "month").agg(
+        F.count("*").alias("active"), F.sum("amount").cast("decimal(22,2)").alias("total"))
+    # In its first month every customer of a cohort is active.
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("active"))).over(Window.partitionBy("cohort"))
+    return cohorts.withColumn("size", size).select(
+        "cohort", "month", "size", "active", (F.col("active") / F.col("size")).alias("share"), "total")
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH p AS (SELECT *, strftime(pdate, '%Y-%m') AS month FROM purchases
+           WHERE custid IS NOT NULL AND pdate IS NOT NULL),
+c AS (SELECT custid, MIN(month) AS cohort FROM p GROUP BY custid),
+s AS (SELECT cohort, COUNT(*) AS size FROM c GROUP BY cohort)
+SELECT cohort, month, size, COUNT(DISTINCT custid) AS active, COUNT(DISTINCT custid) / size AS share,
+       CAST(SUM(amount) AS DECIMAL(22,2)) AS total
+FROM p JOIN c USING (custid) JOIN s USING (cohort) GROUP BY cohort, month, size
+"""
+
+
+def run_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_retention(load_table(spark, data_dir, "purchases"))
+
+
 def monthly_spend_by_province(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """``(province, month, purchases, total)``; month is ``yyyy-MM``."""
     monthly = _partials(purchases.withColumn("month", F.date_format("pdate", "yyyy-MM")),
