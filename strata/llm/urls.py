@@ -46,16 +46,35 @@ def _address(url: Column) -> Column:
     return F.concat(url_host(url), F.when(rest == "", "/").otherwise(rest))
 
 
+def resolve_link(target: Column, page: Column) -> Column:
+    """The full URL that a link ``target`` names on the page with URL ``page``: relative
+    targets begin at the page's folder, ``?`` ones at the page, and ``.`` and ``..`` are
+    followed. Full URLs stay as they are."""
+    root, path = F.regexp_extract(page, r"^([^/?#]*://[^/?#]*)", 1), url_path(page)
+    place, rest = F.regexp_extract(target, r"^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^(.*/)", 1))
+    steps = F.split(F.when(place.startswith("/"), place).otherwise(F.concat(folder, place)), "/")
+    walked = F.aggregate(
+        F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"),
+        lambda kept, step: F.when(step == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
+        .when(step == ".", kept).otherwise(F.array_append(kept, step)))
+    ends_in_folder = F.element_at(steps, -1).isin(".", "..") & (F.size(walked) > 0)
+    walked_path = F.concat(F.lit("/"), F.array_join(walked, "/"), F.when(ends_in_folder, "/").otherwise(""))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.startswith("#"), page)
+            .otherwise(F.concat(root, F.when(place == "", path).otherwise(walked_path), rest)))
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(source, target)`` URLs of canonical links and refresh redirects found in
-    the pages; relative targets are resolved against the page's host."""
+    the pages, with ``&amp;`` decoded and relative targets resolved against the page's URL."""
     url, html = F.col(url_col), F.col(html_col)
     targets = F.array(F.regexp_extract(html, CANONICAL_LINK, 1), F.regexp_extract(html, REFRESH_TARGET, 1))
     found = (pages.where(html.rlike(r"(?i)canonical|http-equiv"))
              .select(url.alias("source"), F.explode(targets).alias("target")).where("target != ''"))
-    rooted = F.concat(F.regexp_extract("source", r"^([^/?#]*://[^/?#]*)", 1), F.col("target"))
-    return found.select("source", F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-                        .when(F.col("target").startswith("/"), rooted).otherwise(F.col("target")).alias("target"))
+    target = F.replace("target", F.lit("&amp;"), F.lit("&"))
+    return found.select("source", resolve_link(target, F.col("source")).alias("target"))
 
 
 def match_rules(pages: DataFrame, rules: DataFrame, key: list[str]) -> DataFrame:

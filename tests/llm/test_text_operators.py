@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from urllib.parse import urljoin
 
 import pytest
 from pyspark.sql import functions as F
@@ -263,6 +264,22 @@ def test_decisions_reach_aliases(spark):
                    8: ("example.com/en/", "block"), 9: (None, "allow")}
 
 
+def test_links_are_resolved_as_browsers_do(spark):
+    pages = ["http://a.org/x/y/page?q=1#top", "http://a.org", "http://a.org/x/", "https://a.org?z"]
+    targets = ["page2.html", "../up", "../../../top/", "./", "..", "?id=3&amp;n=4", "/root/./a/../b?c=../d", "//b.org/e",
+               "https://c.org/../f", "g/h?i=/j", "."]
+    rows = [(p, f'<link rel="canonical" href="{t}">') for p in pages for t in targets]
+    rows += [(None, rows[0][1]), ("no scheme", rows[0][1]), (pages[0], None), (pages[0], '<link rel="canonical" href="#part">'),
+             (pages[0], '<meta http-equiv="refresh" content="0; url=next?a=1&amp;b=2">')]
+    got = urls.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    expected = {(p, t): urljoin(p, t.replace("&amp;", "&")) for p in pages for t in targets if not t.startswith(("//", "https:"))}
+    found = {(r["source"], r["target"]) for r in got}
+    assert {(p, u) for (p, _), u in expected.items()} <= found
+    assert {(pages[0], "http://b.org/e"), (pages[0], "https://c.org/../f"), (pages[0], pages[0]),
+            (pages[0], "http://a.org/x/y/next?a=1&b=2")} <= found
+    assert len(got) == len(rows) - 1
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(60).selectExpr("id a", "id + 1 b").union(spark.sql("select 100L, 101L union all select 5L, null"))
     got = {r["node"]: r["component"] for r in connected_components(chain).collect()}
