@@ -141,13 +141,16 @@ def _planes(column: np.ndarray) -> bytes:
     return np.ascontiguousarray(column).view(np.uint8).reshape(len(column), -1).T.tobytes()
 
 
-def _packed(bucket: np.ndarray, kind: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple]:
-    """One tuple of packed columns per bucket and kind."""
+def _packed(bucket: np.ndarray, kind: np.ndarray, columns: list[np.ndarray], hashes: int = 0) -> Iterator[tuple]:
+    """One tuple of packed columns per bucket and kind. The first ``hashes`` columns
+    only serve comparison, so they are left empty where the kind is known."""
     order = np.lexsort((kind, bucket))
     b, k = bucket[order], kind[order]
     for part in np.split(order, np.flatnonzero((b[1:] != b[:-1]) | (k[1:] != k[:-1])) + 1):
         if len(part):
-            yield (int(bucket[part[0]]), int(kind[part[0]]), *(_planes(c[part]) for c in columns))
+            known = hashes if kind[part[0]] != COMPARE else 0
+            yield (int(bucket[part[0]]), int(kind[part[0]]), *[b""] * known,
+                   *(_planes(c[part]) for c in columns[known:]))
 
 
 def _read(rows: pd.DataFrame, column: str, kind) -> np.ndarray:
@@ -163,7 +166,7 @@ def _run_rows(kind: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.nd
 
 def _texts(batch: pd.DataFrame) -> Iterator[tuple[int, int, bytes]]:
     """Id, first place and bytes of every text."""
-    return ((int(d), int(v) << PLACE_BITS, (t or "").encode("utf-8", "surrogatepass"))
+    return ((int(d), int(v) << PLACE_BITS, t)
             for d, v, t in zip(batch["doc"], batch["version"], batch["text"]))
 
 
@@ -209,18 +212,18 @@ def _first_pass(texts: DataFrame, width: int, gram: int, buckets: int) -> DataFr
             home = (digit % U64(buckets)).astype(np.int64)
             bucket = np.where(kind == COMPARE, home, (home + rank) % buckets)
             short = (digit // U64(buckets)).astype(np.uint32)
-            yield pd.DataFrame(_packed(bucket, kind, [short, content, doc, start, count.astype(np.uint32)]),
+            yield pd.DataFrame(_packed(bucket, kind, [short, content, doc, start, count.astype(np.uint32)], hashes=2),
                                columns=["bucket", "kind", "digit", "content", "doc", "start", "count"])
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        kind = np.repeat(group["kind"].to_numpy(), group["digit"].map(len).to_numpy() // 4)
+        kind = np.repeat(group["kind"].to_numpy(), group["doc"].map(len).to_numpy() // 8)
         digit, content = _read(group, "digit", np.uint32), _read(group, "content", U64)
         doc, start = _read(group, "doc", np.int64), _read(group, "start", np.int64)
         at = np.flatnonzero(kind == COMPARE)
-        first = _first_of_equal(content[at], doc[at], start[at])
-        different = np.unique(np.rec.fromarrays([digit[at][first], content[at][first]]))["f0"]
+        first = _first_of_equal(content, doc[at], start[at])
+        different = np.unique(np.rec.fromarrays([digit[first], content[first]]))["f0"]
         values, n = np.unique(different, return_counts=True)
-        shared = np.isin(digit[at], values[n > 1])
+        shared = np.isin(digit, values[n > 1])
         kind = kind.copy()
         kind[at] = np.where(~first, REPEATED, np.where(shared, OPEN, COMPARE))
         return _run_rows(kind, doc, start, _read(group, "count", np.uint32).astype(np.int64))
@@ -279,16 +282,16 @@ def _second_pass(texts: DataFrame, width: int, buckets: int) -> DataFrame:
             content, doc, start = (np.concatenate(x) for x in zip(*found))
             kind = np.where(_first_of_equal(content, doc, start), COMPARE, REPEATED)
             bucket = (content % U64(buckets)).astype(np.int64)
-            yield pd.DataFrame(_packed(bucket, kind, [content, doc, start]),
+            yield pd.DataFrame(_packed(bucket, kind, [content, doc, start], hashes=1),
                                columns=["bucket", "kind", "content", "doc", "start"])
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        kind = np.repeat(group["kind"].to_numpy(), group["content"].map(len).to_numpy() // 8)
+        kind = np.repeat(group["kind"].to_numpy(), group["doc"].map(len).to_numpy() // 8)
         content, doc, start = (_read(group, c, t) for c, t in
                                (("content", U64), ("doc", np.int64), ("start", np.int64)))
         at = np.flatnonzero(kind == COMPARE)
         again = np.ones(len(kind), bool)
-        again[at] = ~_first_of_equal(content[at], doc[at], start[at])
+        again[at] = ~_first_of_equal(content, doc[at], start[at])
         doc, start = doc[again], start[again]
         rows = _packed(mix(doc.view(U64)) % U64(buckets), np.zeros(len(doc), int), [doc, start])
         return pd.DataFrame([(part, d, s) for part, _, d, s in rows], columns=["part", "doc", "start"])
@@ -315,9 +318,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, id_col: str =
     gram = min(GRAM, width)
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = scratch_path(spark, "passages")
-    texts = _with_versions(docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")),
-                           f"{work}/versions")
-    long = texts.where(F.col("doc").isNotNull() & (F.octet_length("text") >= width))
+    texts = _with_versions(docs.select(F.col(id_col).cast("long").alias("doc"),
+                                       F.col(text_col).cast("binary").alias("text")), f"{work}/versions")
+    reaches = F.col("doc").isNotNull() & (F.coalesce(F.octet_length("text"), F.lit(0)) >= width)
+    long, short = texts.where(reaches), texts.where(~reaches)
 
     _first_pass(long, width, gram, buckets).write.parquet(f"{work}/runs")
     runs = spark.read.parquet(f"{work}/runs")
@@ -331,7 +335,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, id_col: str =
         for batch in batches:
             rows = []
             for text, found in zip(batch["text"], batch["runs"]):
-                data = (text or "").encode("utf-8", "surrogatepass")
+                data = text or b""
                 spans: list[list[int]] = []
                 for start, count in sorted((r["start"], r["count"]) for r in (() if found is None else found)):
                     end = start + count + width - 1
@@ -346,8 +350,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, id_col: str =
             out.insert(0, "doc", batch["doc"].to_numpy())
             yield out
 
-    result = texts.join(repeated, ["doc", "version"], "left").mapInPandas(
-        cut, "doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    # Both joins take the same texts by the same keys, so Spark shuffles the texts once.
+    result = (long.join(repeated, ["doc", "version"], "left").select("doc", "text", "runs")
+              .unionByName(short.select("doc", "text", F.lit(None).cast(repeated.schema["runs"].dataType).alias("runs")))
+              .mapInPandas(cut, "doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"))
     return result.withColumnRenamed("doc", id_col)
 
 

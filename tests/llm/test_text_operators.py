@@ -83,6 +83,21 @@ def test_repeated_passages_match_brute_force(docs, none):
     assert passages.remove_repeated_passages(none).count() == 0
 
 
+def test_passages_shuffle_texts_once(spark, docs, tmp_out):
+    docs.write.parquet(f"{tmp_out}/docs")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # the first plan then shows what is reused
+        cut = passages.remove_repeated_passages(spark.read.parquet(f"{tmp_out}/docs"))
+        plan = cut._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(re.findall(r"[-:] Exchange hashpartitioning\(doc#\d+L, version#", plan)) == 1
+    assert re.search(r"ReusedExchange \[doc#\d+L, version#\d+L, text#", plan)
+
+
 def test_passages_of_rows_with_one_id(spark):
     rnd = random.Random(8)
     long, other = ("".join(rnd.choice("etaoin ") for _ in range(300)) for _ in range(2))
@@ -152,7 +167,7 @@ def test_token_counts_match_the_public_tokenizer(docs):
 
 def test_language_on_texts_not_learnt_from(spark, sf0001, none):
     path = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
-    table = spark.read.parquet(f"{sf0001}/documents.parquet")
+    table = spark.read.parquet(f"{tmp_out}/docs")
     judged = language.run_language_identification(spark, sf0001).where("held_out")
     right = judged.join(table, "doc_id").where("lang is not null").agg(
         F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
