@@ -65,3 +65,9 @@ def test_bounds_spare_exact_scores():
 
 def test_empty_table(spark):
     assert mine_hard_negatives(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
+
+
+def test_repeated_anchors_are_not_broadcast(spark):
+    frame = spark.createDataFrame([(*r, "x") for r in vectors(40, 4)], SCHEMA)
+    plan = mine_hard_negatives(frame, F.col("vec_id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [row_part" in plan and "BroadcastHashJoin [row_part" not in plan
