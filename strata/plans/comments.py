@@ -201,7 +201,7 @@ def merge_monthly_crawls(comments: DataFrame, table_path: str) -> DataFrame:
     crawled = F.date_from_unix_date(F.floor(F.col("retrieved_on") / 86400).cast("int"))
     batches = comments.select(*COMMENT_COLUMNS, F.date_format(crawled, "yyyy-MM").alias("_month"))
     # Written by month once, so each merge reads its own batch only.
-    batches.repartition("_month", F.pmod(F.xxhash64("id"), F.lit(32))).write.partitionBy("_month").parquet(months)
+    batches.write.partitionBy("_month").parquet(months)
     counts = batches.groupBy("_month").count().orderBy("_month").collect()
     report = []
     for month, records in counts:

@@ -64,6 +64,22 @@ def test_unchanged_buckets_keep_their_files(spark, tmp_out):
     assert len(old - new) == len(new - old) == 1 and len(old) > 4
 
 
+def test_large_buckets_gain_files_with_changed_rows_only(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(versioned, "SMALL_BUCKET", 2, raising=False)
+    monkeypatch.setattr(versioned, "MOST_FOLDERS", 3, raising=False)
+    merge(spark, tmp_out, [(str(i), 1, "old") for i in range(200)])
+    old = set(read_version(spark, tmp_out).inputFiles())
+    for v in (2, 3):
+        assert merge(spark, tmp_out, [("7", v, "new"), (f"more {v}", 1, "x"), ("8", 0, "too late")]) == Merged(1, 1, 199 + v)
+        files = set(read_version(spark, tmp_out).inputFiles())
+        assert old < files and spark.read.parquet(*(files - old)).count() <= 4
+    want = {str(i): (1, "old") for i in range(200)} | {"7": (3, "new"), "more 2": (1, "x"), "more 3": (1, "x")}
+    assert table(spark, tmp_out) == sorted((k, *v) for k, v in want.items())
+    assert merge(spark, tmp_out, [("7", 4, "last")]) == Merged(0, 1, 202)
+    assert table(spark, tmp_out) == sorted((k, *v) for k, v in (want | {"7": (4, "last")}).items())
+    assert not old <= set(read_version(spark, tmp_out).inputFiles())
+
+
 def test_monthly_crawls_build_the_latest_table(spark, sf0001, tmp_out):
     raw = load_table(spark, sf0001, "comments")
     assert_same_rows(merge_monthly_crawls(raw, tmp_out), sf0001, MERGE_MONTHLY_CRAWLS_SQL)
