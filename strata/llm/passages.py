@@ -32,7 +32,8 @@ from strata.tables import load_table
 
 WIDTH = 100
 GRAM = 32
-PIECE_BYTES = 1 << 19
+PIECE_BYTES = 1 << 17
+PORTION = 1 << 18
 FACTOR = 0x9E3779B97F4A7C15
 # A place holds the number of a text within its id above these bits; no text is longer.
 PLACE_BITS = 31
@@ -85,10 +86,23 @@ def _joined(parts: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray
             np.arange(sizes.sum()) + np.repeat(np.array([p[1] for p in parts]) - starts, sizes))
 
 
-def _window_runs(docs, width: int, gram: int, rolling: RollingHash):
+def _portions(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Columns of entries joined to portions of about ``PORTION`` entries, so that the
+    memory for comparing them does not grow with the texts of a batch."""
+    parts, size = [], 0
+    for columns in found:
+        parts.append(columns)
+        size += len(columns[0])
+        if size >= PORTION:
+            yield tuple(np.concatenate(x) for x in zip(*parts))
+            parts, size = [], 0
+    if parts:
+        yield tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _window_runs(docs, width: int, gram: int, rolling: RollingHash) -> Iterator[tuple[np.ndarray, ...]]:
     """``(digit, content, doc, start, count)`` of every run of windows with one
-    smallest k-gram."""
-    found = []
+    smallest k-gram, piece by piece."""
     for data, doc, place in _pieces(docs, width):
         n = len(data) - width + 1
         if n <= 0:
@@ -109,9 +123,8 @@ def _window_runs(docs, width: int, gram: int, rolling: RollingHash):
         start = np.flatnonzero(new)
         count = np.diff(np.r_[start, n])
         start, count = start[whole[start]], count[whole[start]]
-        found.append((low[start], rolling.stretch(prefix, start, start + count + width - 1),
-                      doc[start], place[start], count))
-    return [np.concatenate(x) for x in zip(*found)] if found else None
+        yield (low[start], rolling.stretch(prefix, start, start + count + width - 1),
+               doc[start], place[start], count)
 
 
 def _first_of_equal(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -183,10 +196,20 @@ def _with_versions(texts: DataFrame, store: str) -> DataFrame:
 
 
 def _by_text(runs: DataFrame) -> DataFrame:
-    """The different runs of every text, counted from its beginning."""
+    """The different runs of every text, counted from its beginning, as ``starts`` and
+    ``counts``: two arrays of numbers take a task far less memory than one of structs."""
     start = F.col("start").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("start")
     return (runs.groupBy("doc", F.shiftright("start", PLACE_BITS).alias("version"))
-            .agg(F.collect_set(F.struct(start, "count")).alias("runs")))
+            .agg(F.collect_set(F.struct(start, "count")).alias("runs"))
+            .select("doc", "version", F.col("runs.start").alias("starts"), F.col("runs.count").alias("counts")))
+
+
+def _covered(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
+    """The longest stretches that the given ones cover together."""
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    new = np.r_[True, start[1:] > end[:-1]]
+    return list(zip(start[new].tolist(), end[np.r_[new[1:], True]].tolist()))
 
 
 RUN_ROWS = "kind int, doc long, start long, count long"
@@ -199,21 +222,19 @@ def _first_pass(texts: DataFrame, width: int, gram: int, buckets: int) -> DataFr
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rolling = RollingHash(2 * PIECE_BYTES + 2 * width)
         for batch in batches:
-            runs = _window_runs(_texts(batch.drop_duplicates(["doc", "version"])), width, gram, rolling)
-            if runs is None:
-                continue
-            digit, content, doc, start, count = runs
-            first = _first_of_equal(content, doc, start)
-            # Of many different runs with one digit, two prove to others that it
-            # is shared; the rest are known to be open.
-            rank = np.zeros(len(digit), np.int64)
-            rank[first] = _rank_in_group(digit[first])
-            kind = np.where(~first, REPEATED, np.where(rank < 2, COMPARE, OPEN))
-            home = (digit % U64(buckets)).astype(np.int64)
-            bucket = np.where(kind == COMPARE, home, (home + rank) % buckets)
-            short = (digit // U64(buckets)).astype(np.uint32)
-            yield pd.DataFrame(_packed(bucket, kind, [short, content, doc, start, count.astype(np.uint32)], hashes=2),
-                               columns=["bucket", "kind", "digit", "content", "doc", "start", "count"])
+            texts = _texts(batch.drop_duplicates(["doc", "version"]))
+            for digit, content, doc, start, count in _portions(_window_runs(texts, width, gram, rolling)):
+                first = _first_of_equal(content, doc, start)
+                # Of many different runs with one digit, two prove to others that it
+                # is shared; the rest are known to be open.
+                rank = np.zeros(len(digit), np.int64)
+                rank[first] = _rank_in_group(digit[first])
+                kind = np.where(~first, REPEATED, np.where(rank < 2, COMPARE, OPEN))
+                home = (digit % U64(buckets)).astype(np.int64)
+                bucket = np.where(kind == COMPARE, home, (home + rank) % buckets)
+                short = (digit // U64(buckets)).astype(np.uint32)
+                yield pd.DataFrame(_packed(bucket, kind, [short, content, doc, start, count.astype(np.uint32)], hashes=2),
+                                   columns=["bucket", "kind", "digit", "content", "doc", "start", "count"])
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         kind = np.repeat(group["kind"].to_numpy(), group["doc"].map(len).to_numpy() // 8)
@@ -232,58 +253,60 @@ def _first_pass(texts: DataFrame, width: int, gram: int, buckets: int) -> DataFr
 
 
 def _by_document(packed: DataFrame) -> DataFrame:
-    """``(doc, starts)`` from packed rows of a part of the documents each."""
+    """``(doc, start, count)`` of every run of neighbouring windows, from packed rows of
+    a part of the documents each."""
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
         doc, start = _read(group, "doc", np.int64), _read(group, "start", np.int64)
         order = np.lexsort((start, doc))
         doc, start = doc[order], start[order]
-        cuts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
-        return pd.DataFrame({"doc": doc[cuts], "starts": np.split(start, cuts[1:])})
+        head = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)])
+        last = np.r_[head[1:], len(doc)] - 1
+        return pd.DataFrame({"doc": doc[head], "start": start[head], "count": start[last] - start[head] + 1})
 
-    return packed.groupBy("part").applyInPandas(gather, "doc long, starts array<long>")
+    return packed.groupBy("part").applyInPandas(gather, "doc long, start long, count long")
 
 
 def _second_pass(texts: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Repeated windows among the open runs; ``texts`` has them as ``runs``."""
-
-    def windows(batch: pd.DataFrame, rolling: RollingHash):
-        for (doc, begin, data), runs in zip(_texts(batch), batch["runs"]):
-            for run in runs:
-                for at in range(0, run["count"], PIECE_BYTES):
-                    start, count = run["start"] + at, min(PIECE_BYTES, run["count"] - at)
+    """Runs of repeated windows among the open runs; ``texts`` has these as ``starts``
+    and ``counts``."""
+
+    def windows(batch: pd.DataFrame) -> Iterator[tuple[int, int, int, bytes]]:
+        for (doc, begin, data), starts, counts in zip(_texts(batch), batch["starts"], batch["counts"]):
+            for first, n in zip(starts.tolist(), counts.tolist()):
+                for start in range(first, first + n, PIECE_BYTES):
+                    count = min(PIECE_BYTES, first + n - start)
                     yield doc, begin + start, count, data[start:start + count + width - 1]
 
+    def hashed(parts: list[tuple[int, int, int, bytes]], rolling: RollingHash) -> tuple[np.ndarray, ...]:
+        counts = np.array([p[2] for p in parts])
+        begins = np.cumsum([0, *(len(p[3]) for p in parts)])[:-1]
+        step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = np.repeat(begins, counts) + step
+        prefix = rolling.prefix(np.frombuffer(b"".join(p[3] for p in parts), np.uint8))
+        return (rolling.stretch(prefix, at, at + width),
+                np.repeat(np.array([p[0] for p in parts], np.int64), counts),
+                np.repeat(np.array([p[1] for p in parts], np.int64), counts) + step)
+
+    def pieces(batch: pd.DataFrame, rolling: RollingHash) -> Iterator[tuple[np.ndarray, ...]]:
+        parts, size = [], 0
+        for part in windows(batch):
+            parts.append(part)
+            size += len(part[3])
+            if size >= PIECE_BYTES:
+                yield hashed(parts, rolling)
+                parts, size = [], 0
+        if parts:
+            yield hashed(parts, rolling)
+
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rolling = RollingHash(4 * PIECE_BYTES + 4 * width)
+        rolling = RollingHash(2 * PIECE_BYTES + 2 * width)
         for batch in batches:
-            parts, size, found = [], 0, []
-
-            def hashed():
-                counts = np.array([p[2] for p in parts])
-                begins = np.cumsum([0, *(len(p[3]) for p in parts)])[:-1]
-                step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                at = np.repeat(begins, counts) + step
-                prefix = rolling.prefix(np.frombuffer(b"".join(p[3] for p in parts), np.uint8))
-                found.append((rolling.stretch(prefix, at, at + width),
-                              np.repeat(np.array([p[0] for p in parts], np.int64), counts),
-                              np.repeat(np.array([p[1] for p in parts], np.int64), counts) + step))
-
-            for part in windows(batch, rolling):
-                parts.append(part)
-                size += len(part[3])
-                if size >= PIECE_BYTES:
-                    hashed()
-                    parts, size = [], 0
-            if parts:
-                hashed()
-            if not found:
-                continue
-            content, doc, start = (np.concatenate(x) for x in zip(*found))
-            kind = np.where(_first_of_equal(content, doc, start), COMPARE, REPEATED)
-            bucket = (content % U64(buckets)).astype(np.int64)
-            yield pd.DataFrame(_packed(bucket, kind, [content, doc, start], hashes=1),
-                               columns=["bucket", "kind", "content", "doc", "start"])
+            for content, doc, start in _portions(pieces(batch, rolling)):
+                kind = np.where(_first_of_equal(content, doc, start), COMPARE, REPEATED)
+                bucket = (content % U64(buckets)).astype(np.int64)
+                yield pd.DataFrame(_packed(bucket, kind, [content, doc, start], hashes=1),
+                                   columns=["bucket", "kind", "content", "doc", "start"])
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         kind = np.repeat(group["kind"].to_numpy(), group["doc"].map(len).to_numpy() // 8)
@@ -328,21 +351,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, id_col: str =
     open_runs = _by_text(runs.where(F.col("kind") == OPEN))
     windows = _second_pass(long.join(open_runs, ["doc", "version"]), width, buckets)
     repeated = _by_text(runs.where(F.col("kind") == REPEATED).select("doc", "start", "count")
-                        .unionByName(windows.select("doc", F.explode("starts").alias("start"),
-                                                    F.lit(1).cast("long").alias("count"))))
+                        .unionByName(windows))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, found in zip(batch["text"], batch["runs"]):
+            for text, starts, counts in zip(batch["text"], batch["starts"], batch["counts"]):
                 data = text or b""
-                spans: list[list[int]] = []
-                for start, count in sorted((r["start"], r["count"]) for r in (() if found is None else found)):
-                    end = start + count + width - 1
-                    if spans and start <= spans[-1][1]:
-                        spans[-1][1] = max(spans[-1][1], end)
-                    else:
-                        spans.append([start, end])
+                spans = [] if starts is None else _covered(starts, starts + counts + width - 1)
                 edges = [0, *(x for s in spans for x in s), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((len(data), [{"start": a, "end": b} for a, b in spans], kept))
@@ -351,8 +367,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, id_col: str =
             yield out
 
     # Both joins take the same texts by the same keys, so Spark shuffles the texts once.
-    result = (long.join(repeated, ["doc", "version"], "left").select("doc", "text", "runs")
-              .unionByName(short.select("doc", "text", F.lit(None).cast(repeated.schema["runs"].dataType).alias("runs")))
+    none = F.lit(None).cast("array<long>")
+    result = (long.join(repeated, ["doc", "version"], "left").select("doc", "text", "starts", "counts")
+              .unionByName(short.select("doc", "text", none.alias("starts"), none.alias("counts")))
               .mapInPandas(cut, "doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"))
     return result.withColumnRenamed("doc", id_col)
 

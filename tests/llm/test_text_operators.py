@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from urllib.parse import urljoin
 
 import pytest
@@ -98,6 +99,26 @@ def test_passages_shuffle_texts_once(spark, docs, tmp_out):
     assert re.search(r"ReusedExchange \[doc#\d+L, version#\d+L, text#", plan)
 
 
+def test_passages_hash_texts_in_little_memory():
+    data = random.Random(9).randbytes(4000)
+    rolling = passages.RollingHash(1 << 21)
+    tracemalloc.start()
+    try:
+        runs = passages._window_runs(((i, 0, data) for i in range(1000)), 100, 32, rolling)
+        assert sum(int(r[-1].sum()) for r in runs) == 1000 * 3901
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_neighbouring_repeated_windows_travel_as_one_run(spark):
+    rnd = random.Random(10)
+    passage, *other = (rnd.randbytes(n) for n in (1000, 50, 70))
+    rows = [(1, 0, other[0] + passage, [0], [951]), (2, 0, other[1] + passage, [0], [971])]
+    texts = spark.createDataFrame(rows, "doc long, version long, text binary, starts array<long>, counts array<long>")
+    assert [tuple(r) for r in passages._second_pass(texts, 100, 4).collect()] == [(2, 70, 901)]
+
+
 def test_passages_of_rows_with_one_id(spark):
     rnd = random.Random(8)
     long, other = ("".join(rnd.choice("etaoin ") for _ in range(300)) for _ in range(2))
